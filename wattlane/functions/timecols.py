@@ -51,3 +51,16 @@ def iso_weekday(ts) -> Column:
 
 def utc_month(ts) -> Column:
     return F.month(utc_date(ts))
+
+
+def utc_text(ts) -> Column:
+    """``ts`` as ``YYYY-MM-DD HH:MM:SS`` in UTC."""
+    s = epoch_seconds(ts)
+    day = F.date_from_unix_date(F.floor(s / SECONDS_PER_DAY).cast("int")).cast("string")
+    sod = F.pmod(s, F.lit(SECONDS_PER_DAY))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(sod / 3600)), two(F.floor(F.pmod(sod, F.lit(3600)) / 60)), two(F.pmod(sod, F.lit(60))))
+    return F.when(s.isNotNull(), F.concat(day, F.lit(" "), clock))
