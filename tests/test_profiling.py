@@ -35,7 +35,7 @@ def test_profile_matches_sql(spark, source, name):
 
 
 def test_table_shape(spark, source):
-    got = profiling.table_shape(spark, source).drop("column_names", "column_types")
+    got = profiling.table_shape(spark, source)
     assert frames_equal(got, duck(source), profiling_sql.TABLE_SHAPE_SQL, ["table_name"]) == []
     row = profiling.table_shape(spark, source).where("table_name = 'price_feed'").first()
     assert row.column_names[:3] == ["delivery_id", "row_no", "run_id"]

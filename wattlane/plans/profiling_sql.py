@@ -79,8 +79,19 @@ DUPLICATE_ROWS_SQL = _union([
     for t in FEEDS
 ])
 
+_TYPES = {"delivery_id": "bigint", "row_no": "int", "run_id": "bigint", "chunk_start": "timestamp",
+          "chunk_end": "timestamp", "fetched_at": "timestamp", "country_code": "string",
+          "period_start": "timestamp", "price_eur_mwh": "double", "load_mw": "double", "psr_type": "string",
+          "measure": "string", "gen_mw": "double"}
+
+
+def _list(items: list[str]) -> str:
+    return "[" + ", ".join(f"'{x}'" for x in items) + "]"
+
+
 TABLE_SHAPE_SQL = _union([
-    f"SELECT '{t}' AS table_name, count(*) AS row_count, {len(cols)} AS column_count FROM {t}"
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, {len(cols)} AS column_count, "
+    f"{_list(cols)} AS column_names, {_list([_TYPES[c] for c in cols])} AS column_types FROM {t}"
     for t, cols in FEEDS.items()
 ])
 

@@ -198,3 +198,23 @@ SPLIT_RATIOS = (0.70, 0.15, 0.15)
 
 EXPERIMENT = "day_ahead_price"
 MODEL_NAME = "energy_price_model"
+
+MATRIX = T.StructType(
+    [T.StructField("country_code", T.StringType()), T.StructField("period_start", T.TimestampType())]
+    + [T.StructField(c, T.DoubleType()) for c in ["price_eur_mwh", "load_mw"] + FUELS]
+    + [T.StructField(c, T.ByteType()) for c in CALENDAR_COLUMNS]
+    + [T.StructField(c, T.DoubleType()) for c in HISTORY_COLUMNS]
+    + [T.StructField("es_price_cap_flag", T.ByteType())]
+)
+
+# Columns the split audits expect, with their stored types.
+EXPECTED_TYPES = [
+    ("period_start", "timestamp"),
+    ("price_eur_mwh", "double"),
+    ("load_mw", "double"),
+    ("hour", "tinyint"),
+    ("is_weekend", "tinyint"),
+    ("lag_24h", "double"),
+]
+# Columns that must never be null in the stored splits.
+CRITICAL_COLUMNS = ["price_eur_mwh", "lag_24h", "lag_168h", "price_mean_24h"]
