@@ -64,3 +64,14 @@ def utc_text(ts) -> Column:
 
     clock = F.concat_ws(":", two(F.floor(sod / 3600)), two(F.floor(F.pmod(sod, F.lit(3600)) / 60)), two(F.pmod(sod, F.lit(60))))
     return F.when(s.isNotNull(), F.concat(day, F.lit(" "), clock))
+
+
+def utc_iso(ts) -> Column:
+    """``ts`` as ISO-8601 text with microseconds and a ``+00:00`` offset."""
+    micros = F.lpad(F.pmod(F.unix_micros(_col(ts)), F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.regexp_replace(utc_text(ts), " ", "T"), F.lit("."), micros, F.lit("+00:00"))
+
+
+def parse_iso(text) -> Column:
+    """Parse text written by :func:`utc_iso` back into a timestamp."""
+    return F.to_timestamp(_col(text), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
