@@ -16,13 +16,15 @@ KEYS = {
     "ingest_counts": ["feed", "run_id", "country_code"],
     "zone_chunks": ["zone_code", "feed", "chunk_no"],
     "split_bounds": ["country_code", "split"],
+    "price_revisions": ["run_id", "country_code"],
+    "hourly_gaps": ["country_code", "gap_start"],
 }
 INGEST = ["clean_prices", "clean_load", "generation_by_fuel", "ingest_prices", "ingest_load",
-          "ingest_generation", "ingest_counts", "zone_chunks"]
+          "ingest_generation", "ingest_counts", "zone_chunks", "price_revisions"]
 FEATURES = ["generation_wide", "hourly_market", "hourly_market_resampled", "hourly_load",
             "forward_fill_load", "price_lags", "rolling_means", "rolling_means_past_only",
             "calendar_features", "price_cap_flag", "lags_by_time", "feature_matrix",
-            "chronological_split", "split_bounds"]
+            "chronological_split", "split_bounds", "hourly_gaps"]
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -65,3 +67,9 @@ def test_small_blocks_give_the_same_history(spark, sf_mid):
     sql = ("WITH " + features_sql.HISTORY_CTE + "\nSELECT country_code, period_start, load_filled, lag_24h, "
            "lag_168h, price_mean_24h, load_mean_7d, price_mean_24h_past, load_mean_7d_past FROM hist")
     assert frames_equal(got, duck(sf_mid), sql, ["country_code", "period_start"]) == []
+
+
+def test_gaps_with_small_blocks(spark, sf_mid):
+    hourly = features.hourly_market(spark, sf_mid)
+    got = feature_ops.hourly_gaps(hourly, block_rows=50, bucket_seconds=86400)
+    assert frames_equal(got, duck(sf_mid), features_sql.HOURLY_GAPS_SQL, ["country_code", "gap_start"]) == []

@@ -97,3 +97,18 @@ def first_storer(cleaned: DataFrame, order: str, key: list[str] | None = None) -
     """Flag rows whose key no smaller ``order`` holds (``is_new``): the rows an insert stores."""
     w = Window.partitionBy(*(key or KEY))
     return cleaned.withColumn("is_new", F.col(order) == F.min(order).over(w))
+
+
+def revisions(cleaned: DataFrame, value: str) -> DataFrame:
+    """Per run and zone: keys an earlier run also kept, how many of them changed value, and the largest change.
+
+    Each (zone, time) key's window holds only the runs that kept it.
+    """
+    w = Window.partitionBy(*KEY).orderBy("run_id")
+    prev = cleaned.withColumn("_prev", F.lag(value).over(w)).where(F.col("_prev").isNotNull())
+    change = F.abs(F.col(value) - F.col("_prev"))
+    return prev.groupBy("run_id", "country_code").agg(
+        F.count(F.lit(1)).alias("refetched"),
+        F.count_if(change > 0).alias("revised"),
+        F.max(change).alias("max_abs_change"),
+    )

@@ -125,3 +125,24 @@ def lags_by_time(hourly: DataFrame, hours: tuple[int, ...] = (24, 168)) -> DataF
         )
         out = out.join(earlier, KEY, "left")
     return out
+
+
+def hourly_gaps(hourly: DataFrame, block_rows: int = BLOCK_ROWS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Runs of missing hours inside each zone's hourly series: first and last missing hour and their count.
+
+    Consecutive rows are compared inside position blocks that carry the
+    previous block's last row, so no task holds a whole zone.
+    """
+    bucket = timecols.truncate_seconds(TIME, bucket_seconds)
+    numbered = series.position(hourly.select(ZONE, TIME), [ZONE], TIME, bucket)
+    ctx = series.with_context(numbered, "_pos", 1, block_rows)
+    w = Window.partitionBy(ZONE, "_block").orderBy("_pos")
+    prev = ctx.withColumn("_prev", F.lag(TIME).over(w)).where(~F.col("_context") & F.col("_prev").isNotNull())
+    step = F.unix_seconds(TIME) - F.unix_seconds("_prev")
+    gaps = prev.where(step > timecols.SECONDS_PER_HOUR)
+    return gaps.select(
+        ZONE,
+        F.timestamp_seconds(F.unix_seconds("_prev") + timecols.SECONDS_PER_HOUR).alias("gap_start"),
+        F.timestamp_seconds(F.unix_seconds(TIME) - timecols.SECONDS_PER_HOUR).alias("gap_end"),
+        (step / timecols.SECONDS_PER_HOUR - 1).cast("bigint").alias("missing_hours"),
+    )

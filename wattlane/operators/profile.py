@@ -236,15 +236,29 @@ def approx_quantiles(
 
 
 def seeded_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows without replacement, chosen by a seeded hash of each row.
+    """Exactly ``min(n, rows)`` rows without replacement: the ``n`` rows with the smallest seeded hash.
 
     The choice depends only on the rows and the seed, not on partitioning;
-    ties between different rows are broken by the row values. Only ``n`` rows
-    per partition are kept before the final merge.
+    ties between different rows are broken by the row values. 64-bit row
+    hashes are close to uniform, so a hash threshold sized for a little more
+    than ``n`` rows is computed from the row count first and only rows below
+    it reach the final ordering: that merge holds about ``n`` rows however
+    many partitions the table has. The threshold is widened in the rare case
+    it admits fewer than ``n`` rows.
     """
     cols = df.columns
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return df.withColumn("_h", h).orderBy("_h", *cols).limit(n).drop("_h")
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    total = hashed.count()
+    if n >= total:
+        return df
+    share = min(1.0, (n + 6 * n ** 0.5 + 100) / total)
+    while True:
+        bound = int(-(2 ** 63) + share * (2 ** 64 - 1))
+        kept = hashed.where(F.col("_h") <= F.lit(bound)) if share < 1.0 else hashed
+        if share >= 1.0 or kept.count() >= n:
+            break
+        share = min(1.0, share * 2)
+    return kept.orderBy("_h", *cols).limit(n).drop("_h")
 
 
 def first_rows(df: DataFrame, order: list[str], n: int = 5, pos: str = "row_pos") -> DataFrame:

@@ -115,3 +115,8 @@ def split_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
         )
     )
+
+
+def hourly_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of missing hours in each zone's hourly price series."""
+    return features.hourly_gaps(hourly_market(spark, source_dir))

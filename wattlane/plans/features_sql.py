@@ -189,3 +189,14 @@ SELECT country_code, split, min(period_start) AS first_start, max(period_start)
        count(*) AS row_count
 FROM matrix_split GROUP BY country_code, split
 """
+
+HOURLY_GAPS_SQL = f"""
+WITH {HOURLY_CTE},
+steps AS (
+    SELECT country_code, period_start,
+           lag(period_start) OVER (PARTITION BY country_code ORDER BY period_start) AS prev FROM hourly
+)
+SELECT country_code, prev + INTERVAL 1 HOUR AS gap_start, period_start - INTERVAL 1 HOUR AS gap_end,
+       CAST((epoch(period_start) - epoch(prev)) / 3600 - 1 AS BIGINT) AS missing_hours
+FROM steps WHERE prev IS NOT NULL AND epoch(period_start) - epoch(prev) > 3600
+"""

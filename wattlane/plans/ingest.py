@@ -149,3 +149,8 @@ def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def zone_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Request windows of every zone and feed."""
     return chunks.zone_chunks(feeds.read_table(spark, source_dir, "bidding_zones"))
+
+
+def price_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run and zone: re-fetched price keys, how many a later run revised, and the largest revision."""
+    return clean.revisions(clean.clean_prices(feeds.read_prices(spark, source_dir)), "price_eur_mwh")

@@ -181,3 +181,15 @@ windows AS (
 SELECT zone_code, feed, CAST(chunk_no AS INTEGER) AS chunk_no, chunk_start, chunk_end
 FROM windows WHERE chunk_start < fetch_to
 """
+
+PRICE_REVISIONS_SQL = f"""
+WITH {PRICE_CLEAN_CTES},
+steps AS (
+    SELECT run_id, country_code, price_eur_mwh,
+           lag(price_eur_mwh) OVER (PARTITION BY country_code, period_start ORDER BY run_id) AS prev FROM kept
+)
+SELECT run_id, country_code, count(*) AS refetched,
+       count(*) FILTER (WHERE abs(price_eur_mwh - prev) > 0) AS revised,
+       max(abs(price_eur_mwh - prev)) AS max_abs_change
+FROM steps WHERE prev IS NOT NULL GROUP BY run_id, country_code
+"""
