@@ -145,15 +145,23 @@ def numeric_ranges(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _category_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, value) pairs of the text and timestamp columns, one scan, nulls dropped."""
+    """(column_name, _s, _t) triples of the text and timestamp columns, one scan, nulls dropped.
+
+    Text values sit in ``_s`` and timestamps, as epoch microseconds, in
+    ``_t``, so grouping works on the raw values and only results are formatted.
+    """
     pairs = []
     for c in cols:
-        dt = df.schema[c].dataType
-        text = timecols.utc_text(c) if isinstance(dt, T.TimestampType) else F.col(c)
-        order = F.unix_micros(F.col(c)) if isinstance(dt, T.TimestampType) else F.lit(None).cast("bigint")
-        pairs.append(F.struct(F.lit(c).alias("column_name"), text.alias("value"), order.alias("_t")))
+        is_time = isinstance(df.schema[c].dataType, T.TimestampType)
+        text = F.lit(None).cast("string") if is_time else F.col(c)
+        micros = F.unix_micros(F.col(c)) if is_time else F.lit(None).cast("bigint")
+        pairs.append(F.struct(F.lit(c).alias("column_name"), text.alias("_s"), micros.alias("_t")))
     exploded = df.select(F.inline(F.array(*pairs)))
-    return exploded.where(F.col("value").isNotNull())
+    return exploded.where(F.col("_s").isNotNull() | F.col("_t").isNotNull())
+
+
+def _value_text(c_s: str = "_s", c_t: str = "_t") -> Column:
+    return F.coalesce(F.col(c_s), timecols.utc_text(F.timestamp_micros(F.col(c_t))))
 
 
 def distinct_counts(tables: dict[str, DataFrame], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
@@ -177,7 +185,7 @@ def distinct_counts(tables: dict[str, DataFrame], approximate: bool = False, rsd
                 fields["country_code+period_start"] = {"distinct_values": "_dk"}
             frames.append(_unpivot(df.agg(*aggs), name, fields))
         else:
-            pairs = _category_values(df, cols).select("column_name", "value").distinct()
+            pairs = _category_values(df, cols).distinct()
             frames.append(
                 pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
                 .select(F.lit(name).alias("table_name"), "column_name", "distinct_values")
@@ -191,11 +199,12 @@ def top_values(tables: dict[str, DataFrame], k: int = 3) -> DataFrame:
     frames = []
     for name, df in tables.items():
         pairs = _category_values(df, category_columns(df))
-        counted = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-        w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
+        counted = pairs.groupBy("column_name", "_s", "_t").agg(F.count(F.lit(1)).alias("count"))
+        w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("_t"), F.asc("_s"))
         ranked = counted.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         frames.append(ranked.select(F.lit(name).alias("table_name"), "column_name",
-                                    F.col("rank").cast("int"), "value", F.col("count").cast("bigint")))
+                                    F.col("rank").cast("int"), _value_text().alias("value"),
+                                    F.col("count").cast("bigint")))
     return _union(frames)
 
 
