@@ -101,3 +101,19 @@ def test_profile_of_empty_table_stops_early(spark, source):
     empty = feeds.read_table(spark, source, "price_feed").limit(0)
     rows = profiling.profile_table("price_feed", empty)
     assert {r.section for r in rows.collect()} == {"shape"}
+
+
+@pytest.mark.parametrize("buckets", [2, 3, 256])
+def test_exact_quantiles_match_linear_interpolation(spark, buckets):
+    import numpy as np
+
+    from wattlane.operators import profile
+
+    groups = {"a": [1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 55, 55], "b": [7.5], "c": [4, -2]}
+    rows = [(g, float(x)) for g, xs in groups.items() for x in xs]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.q0, r.q1, r.q2) for r in
+           profile.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], buckets=buckets).collect()}
+    for g, xs in groups.items():
+        want = np.quantile(np.array(xs, dtype=float), [0.25, 0.5, 0.75], method="linear")
+        assert got[g] == pytest.approx(tuple(want)), g

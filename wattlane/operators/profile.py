@@ -98,9 +98,9 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def describe(tables: dict[str, DataFrame]) -> DataFrame:
     """Count, missing, mean, sample deviation, min, linear quartiles and max of numeric columns.
 
-    Quartiles are exact: Spark's ``percentile`` keeps one counter per
-    distinct value, so its memory follows the number of distinct values of a
-    column, not its row count.
+    Moments and extremes come from one aggregation pass per table; the exact
+    quartiles from :func:`exact_quantiles` over the table's numeric values
+    exploded into (column, value) pairs, so no column is ever held whole by one task.
     """
     frames = []
     for name, df in tables.items():
@@ -114,18 +114,22 @@ def describe(tables: dict[str, DataFrame]) -> DataFrame:
                 F.avg(v).alias(f"_a{i}"),
                 F.stddev_samp(v).alias(f"_s{i}"),
                 F.min(v).alias(f"_lo{i}"),
-                F.percentile(v, [0.25, 0.5, 0.75]).alias(f"_q{i}"),
                 F.max(v).alias(f"_hi{i}"),
             ]
             fields[c] = {"count": f"_c{i}", "nulls": f"_z{i}", "mean": f"_a{i}", "std": f"_s{i}",
-                         "min": f"_lo{i}", "_q": f"_q{i}", "max": f"_hi{i}"}
-        frames.append(_unpivot(df.agg(*aggs), name, fields))
+                         "min": f"_lo{i}", "max": f"_hi{i}"}
+        stats = _unpivot(df.agg(*aggs), name, fields)
+        pairs = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), present(df, c).cast("double").alias("_v")) for c in cols])))
+        quartiles = exact_quantiles(pairs.where(F.col("_v").isNotNull()), ["column_name"], "_v",
+                                    [0.25, 0.5, 0.75])
+        frames.append(stats.join(quartiles, "column_name", "left"))
     out = _union(frames)
     return out.select(
         "table_name", "column_name",
         F.col("count").cast("bigint"), F.col("nulls").cast("bigint"),
         "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"),
+        F.col("q0").alias("q25"), F.col("q1").alias("median"), F.col("q2").alias("q75"),
         "max",
     )
 
@@ -275,3 +279,53 @@ def first_rows(df: DataFrame, order: list[str], n: int = 5, pos: str = "row_pos"
     top = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias(pos), *df.columns)
+
+
+def exact_quantiles(values: DataFrame, by: list[str], value: str, probs: list[float], buckets: int = 128
+                    ) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per group, without a whole group in one task.
+
+    The quantile ``p`` of ``n`` sorted values sits at position ``(n - 1) * p``
+    from 0, between its neighbours in proportion. Distinct values are counted
+    (a distributed aggregation), cut into ``buckets`` ranges by sketch
+    boundaries over the distinct values, and a per-bucket count table gives each bucket's first rank.
+    Only the buckets holding the needed ranks are ordered, each in its own
+    window task. Output: ``by`` columns and ``q0, q1, ...`` in ``probs`` order.
+    """
+    v = F.col(value)
+    freq = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Boundaries balance distinct values per bucket, which is what bounds a window task.
+    edges = freq.groupBy(*by).agg(
+        F.percentile_approx(v, [i / buckets for i in range(1, buckets)], 1000).alias("_edges"),
+        F.sum("_c").alias("_n"))
+    n1 = F.col("_n") - 1
+    positions = [n1.cast("double") * F.lit(p) for p in probs]
+    ranks = []
+    for pos in positions:
+        lo = F.floor(pos)
+        ranks += [lo, F.least(lo + 1, n1)]
+    edges = edges.withColumn("_ranks", F.array(*[r.cast("bigint") for r in ranks]))
+    bucketed = freq.join(edges.select(*by, "_edges"), by).withColumn(
+        "_b", F.size(F.filter(F.col("_edges"), lambda x: x < v))).drop("_edges")
+    per_bucket = bucketed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
+    needed = per_bucket.join(edges.select(*by, "_ranks"), by).where(
+        F.exists("_ranks", lambda r: (r >= F.col("_off")) & (r < F.col("_off") + F.col("_bc"))))
+    inside = bucketed.join(needed.select(*by, "_b", "_off", "_ranks"), [*by, "_b"])
+    upto = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    covered = inside.withColumn("_end", F.col("_off") + F.sum("_c").over(upto) - 1).withColumn(
+        "_start", F.col("_end") - F.col("_c") + 1)
+    hits = covered.select(*by, v.alias("_v"), F.explode(F.filter(
+        "_ranks", lambda r: (r >= F.col("_start")) & (r <= F.col("_end")))).alias("_rank"))
+    at_rank = hits.groupBy(*by, "_rank").agg(F.first("_v").alias("_v"))
+    joined = at_rank.join(edges.select(*by, "_n"), by)
+    aggs = []
+    for i, pos in enumerate(positions):
+        lo_rank = F.floor(pos).cast("bigint")
+        hi_rank = F.least(lo_rank + 1, n1).cast("bigint")
+        lo_v = F.max(F.when(F.col("_rank") == lo_rank, F.col("_v")))
+        hi_v = F.max(F.when(F.col("_rank") == hi_rank, F.col("_v")))
+        frac = F.max(pos - F.floor(pos))
+        aggs.append((lo_v + (hi_v - lo_v) * frac).alias(f"q{i}"))
+    return joined.groupBy(*by).agg(*aggs)
