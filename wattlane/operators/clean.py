@@ -1,7 +1,7 @@
 """Cleaning and merging of feed deliveries.
 
 A feed row belongs to a delivery (one fetch of one zone and window) and to an
-ingest run. Cleaning follows the order the forecaster has always used:
+ingest run. Cleaning runs in this order:
 
 1. within a delivery keep the first row of each (zone, time) key by
    ``row_no``; landed-twice copies share ``(delivery_id, row_no)`` and collapse;
