@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from wattlane.llm.words import LOWER, Block, find_words, mix, span_hashes, text_blocks
 
 CLASSES = 32
-ROWS = 1 << 14
-ROWS_PER_BLOCK = 1 << 8
+ROWS = 1 << 12
+ROWS_PER_BLOCK = 1 << 6
 ROUNDS = 2
-BATCH = 1 << 12
+BATCH, SCORED_AT_ONCE = 1 << 13, 1 << 11
 STEP = 0.15
 FREQUENT_WORDS = 1 << 18
 
@@ -69,7 +69,7 @@ def tokenize(block: Block) -> Tokens:
     before = np.where(words.ends - words.starts > 1, data[words.ends - 2], 0).astype(np.uint64)
     classes = np.full(len(hashes), CLASSES - 1)
     classes[place] = mix(last * np.uint64(256) + before) % np.uint64(CLASSES - 1)
-    ends = np.setdiff1d(np.arange(len(hashes)), place, assume_unique=True)
+    ends = np.cumsum(np.bincount(words.rows, minlength=texts) + 1) - 1
     rows = np.empty(len(hashes), np.int64)
     rows[place], rows[ends] = words.rows, np.arange(texts)
     one, two = np.full_like(hashes, _BEGIN), np.full_like(hashes, _BEGIN)
@@ -78,27 +78,28 @@ def tokenize(block: Block) -> Tokens:
     one[begins], two[begins] = _BEGIN, _BEGIN
     two[begins[begins + 1 < len(two)] + 1] = _BEGIN
     shift = np.uint64(64 - int(ROWS).bit_length() + 1)
-    features = np.stack([mix(key) >> shift for key in (one, one * np.uint64(3) + two, two ^ _END)]).astype(np.int64)
+    features = np.stack([mix(key) >> shift for key in (one, one * np.uint64(3) + two, two ^ _END)]).astype(np.uint16)
     return Tokens(hashes, classes, rows, features)
 
 
 def class_scores(weights: np.ndarray, tokens: Tokens) -> np.ndarray:
     """Natural logarithm of the probability of each token's class in its context."""
     found = np.empty(len(tokens.classes))
-    for a in range(0, len(found), BATCH):
-        logits = _logits(weights, tokens.features[:, a : a + BATCH])
-        top = logits.max(1)
-        total = np.log(np.exp(logits - top[:, None]).sum(1)) + top
-        found[a : a + BATCH] = logits[np.arange(len(logits)), tokens.classes[a : a + BATCH]] - total
+    for a in range(0, len(found), SCORED_AT_ONCE):
+        logits = _logits(weights, tokens.features[:, a : a + SCORED_AT_ONCE])
+        logits -= logits.max(0)
+        own = logits[tokens.classes[a : a + SCORED_AT_ONCE], np.arange(logits.shape[1])]
+        found[a : a + SCORED_AT_ONCE] = own - np.log(np.exp(logits, out=logits).sum(0))
     return found
 
 
 def _logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Sum of the weight rows of each token's features and of the row for all tokens, the last one."""
-    logits = weights[features[0]]
+    """By class and token, the sum of the weights of the token's features and of the row for all tokens, the last one."""
+    logits = weights.take(features[0], 0)
     for row in features[1:]:
-        logits += weights[row]
-    return logits + weights[-1]
+        logits += weights.take(row, 0)
+    logits += weights[-1]
+    return np.ascontiguousarray(logits.T)
 
 
 class _Trainer:
@@ -113,22 +114,27 @@ class _Trainer:
         for a in range(0, len(tokens.classes), BATCH):
             features, classes = tokens.features[:, a : a + BATCH], tokens.classes[a : a + BATCH]
             wrong = _logits(self.weights, features)
-            wrong -= wrong.max(1, keepdims=True)
+            wrong -= wrong.max(0)
             np.exp(wrong, out=wrong)
-            wrong /= wrong.sum(1, keepdims=True)
-            wrong[np.arange(len(classes)), classes] -= 1
+            wrong /= wrong.sum(0)
+            wrong[classes, np.arange(len(classes))] -= 1
             flat = features.ravel()
             order = np.argsort(flat, kind="stable")
-            rows, first = np.unique(flat[order], return_index=True)
-            gradient = np.add.reduceat(wrong[order % len(classes)], first, axis=0)
-            self._step(rows, gradient)
-            self._step(np.array([len(self.weights) - 1]), wrong.sum(0, keepdims=True))
+            ordered = flat[order]
+            first = np.flatnonzero(np.diff(ordered, prepend=ordered[0] + 1))
+            gradient = np.add.reduceat(wrong.take(order % len(classes), 1), first, axis=1)
+            self._step(ordered[first], np.ascontiguousarray(gradient.T))
+            self._step(np.array([len(self.weights) - 1]), wrong.sum(1)[None, :])
             self.seen += np.bincount(flat, minlength=len(self.seen))
             self.seen[-1] += len(classes)
 
     def _step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
-        self.squares[rows] += gradient**2
-        self.weights[rows] -= STEP * gradient / np.sqrt(self.squares[rows])
+        squares = self.squares.take(rows, 0)
+        squares += gradient * gradient
+        self.squares[rows] = squares
+        gradient *= STEP
+        gradient /= np.sqrt(squares, out=squares)
+        self.weights[rows] -= gradient
 
 
 def _train_round(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
