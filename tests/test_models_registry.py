@@ -1,5 +1,8 @@
 """Registry, metrics, validation and model jobs: reference SQL where results are fixed, laws elsewhere."""
 
+import shutil
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,9 +72,14 @@ def test_patience_rule():
     assert models._patience_stop([3.0, 2.0, 1.0], 50, 3) == (3, 3)
 
 
+#: The presets with a small budget of rounds, so that a fit takes seconds.
+QUICK = [replace(c, max_rounds=12, patience=4) for c in models.CANDIDATES]
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sf_small):
-    return training.compare_models(spark, sf_small).collect(), training.early_stopping(spark, sf_small).collect()
+    compared = training.compare_models(spark, sf_small, QUICK).collect()
+    return compared, training.early_stopping(spark, sf_small, QUICK).collect()
 
 
 def test_candidates_beat_the_train_mean(spark, sf_small, trained):
@@ -90,7 +98,7 @@ def test_early_stopping_laws(trained):
     val = {r.model: r.val_rmse for r in compared}
     for r in stopping:
         curve = r.val_curve
-        assert len(curve) == r.rounds_trained == min(1000, r.best_round + 50)
+        assert len(curve) == r.rounds_trained == min(12, r.best_round + 4)
         best = min(range(len(curve)), key=lambda i: (curve[i], i)) + 1
         assert best == r.best_round and curve[best - 1] == r.best_val_rmse
         assert rounds[r.model] == r.best_round
@@ -98,7 +106,7 @@ def test_early_stopping_laws(trained):
 
 
 def test_feature_importance_order(spark, sf_small, trained):
-    rows = training.feature_importance(spark, sf_small).collect()
+    rows = training.feature_importance(spark, sf_small, QUICK).collect()
     names = set(models.feature_names())
     for model in {r.model for r in rows}:
         mine = sorted((r for r in rows if r.model == model), key=lambda r: r.rank)
@@ -108,11 +116,20 @@ def test_feature_importance_order(spark, sf_small, trained):
 
 
 def test_train_and_promote_and_batch_score(spark, sf_small, trained):
-    rows = training.train_and_promote(spark, sf_small).collect()
+    rows = training.train_and_promote(spark, sf_small, QUICK).collect()
     assert {r.model for r in rows} == {"gbt_leaves31", "gbt_depth6"}
     assert sum(r.promoted for r in rows) <= 1
     assert len({r.run_id for r in rows}) == 2
-    scored = training.batch_score(spark, sf_small)
+    scored = training.batch_score(spark, sf_small, candidates=QUICK)
     test = spark.read.parquet(training.store.build_matrix_files(spark, sf_small).split("test"))
     assert scored.count() == test.count()
     assert scored.select("model_source").distinct().collect()[0][0] in ("registry", "run")
+
+
+def test_a_changed_feed_gives_a_new_matrix(spark, sf_small, tmp_path):
+    shutil.copytree(sf_small, tmp_path / "in")
+    first = training.stored_matrix(spark, str(tmp_path / "in")).select("country_code").distinct().count()
+    feed = spark.read.parquet(f"{sf_small}/price_feed.parquet").where("country_code = 'FR'").toPandas()
+    feed.to_parquet(tmp_path / "in" / "price_feed.parquet", coerce_timestamps="us")
+    zones = [r[0] for r in training.stored_matrix(spark, str(tmp_path / "in")).select("country_code").distinct().collect()]
+    assert first > 1 and zones == ["FR"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattlane import schemas
 from wattlane.plans import features
-from wattlane.session import is_complete, workspace
+from wattlane.session import fingerprint, is_complete, workspace
 
 
 @dataclass(frozen=True)
@@ -47,13 +47,18 @@ def write_matrix(matrix_with_split: DataFrame, root: str) -> MatrixFiles:
     return files
 
 
+def matrix_version(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever a file that the matrix is built from does."""
+    return fingerprint(spark, [f"{source_dir}/{feed}_feed.parquet" for feed in ("price", "load", "generation")])
+
+
 def build_matrix_files(spark: SparkSession, source_dir: str, root: str | None = None,
                        rebuild: bool = False) -> MatrixFiles:
     """Build the feature matrix from the feeds under ``source_dir`` and store it.
 
-    Reuses a finished earlier build in the same folder unless ``rebuild``.
+    Reuses a finished earlier build of the same feed files unless ``rebuild``.
     """
-    files = MatrixFiles(root or workspace(spark, source_dir, "feature_matrix"))
+    files = MatrixFiles(root or workspace(spark, source_dir, "feature_matrix", matrix_version(spark, source_dir)))
     if not rebuild and is_complete(spark, files.full) and is_complete(spark, files.splits):
         return files
     return write_matrix(features.matrix_with_split(spark, source_dir), files.root)

@@ -79,3 +79,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A digest of the files at ``paths`` (name, length, modification time) and of ``settings``.
+
+    Stored results are kept under it, so they are built anew once an input or a setting changes.
+    """
+    jvm, found = spark.sparkContext._jvm, [repr(settings)]
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath):
+            found += sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(hpath))
+    return hashlib.sha1("\n".join(found).encode()).hexdigest()[:12]
