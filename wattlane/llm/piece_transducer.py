@@ -201,7 +201,7 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
                     rows.append(None)
                 else:
                     pieces = list(transducer.encode(text))
-                    rows.append((np.array(pieces, np.int32), transducer.decode(pieces) == transducer.normalize(text)))
+                    rows.append((np.array(pieces, np.int32), transducer.decode(pieces) == transducer.normalize(text).replace(SPACE, " ")))
                     held += len(pieces)
                 if held > PIECES_PER_BATCH:
                     yield close(batch.slice(first, k + 1 - first), rows)
