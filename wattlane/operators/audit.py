@@ -37,12 +37,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 # ------------------------------------------------------------ schema, nulls
-def schema_check(spark: SparkSession, schema: T.StructType | None) -> DataFrame:
-    """Expected column types against the stored schema: match, mismatch or missing."""
-    stored = {f.name: f.dataType.simpleString() for f in (schema.fields if schema else [])}
+def schema_check(spark: SparkSession, stored: list[T.StructType]) -> DataFrame:
+    """Expected column types against the schemas of all stored splits: match, mismatch or missing.
+
+    Where splits differ in a column's type, ``actual`` lists every type and the column is a mismatch.
+    """
     rows = []
     for name, expected in schemas.EXPECTED_TYPES:
-        actual = stored.get(name)
+        types = {f.dataType.simpleString() for schema in stored for f in schema if f.name == name}
+        actual = ", ".join(sorted(types)) or None
         status = "missing" if actual is None else ("match" if actual == expected else "mismatch")
         rows.append((name, expected, actual, status))
     return spark.createDataFrame(rows, "column_name string, expected string, actual string, status string")

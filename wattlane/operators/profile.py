@@ -189,9 +189,10 @@ def distinct_counts(tables: dict[str, DataFrame], approximate: bool = False, rsd
                 fields["country_code+period_start"] = {"distinct_values": "_dk"}
             frames.append(_unpivot(df.agg(*aggs), name, fields))
         else:
-            pairs = _category_values(df, cols).distinct()
+            pairs = _category_values(df, cols).distinct().select("column_name", F.lit(1).alias("_n"))
+            columns = df.sparkSession.createDataFrame([(c, 0) for c in cols], "column_name string, _n int")
             frames.append(
-                pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+                pairs.union(columns).groupBy("column_name").agg(F.sum("_n").alias("distinct_values"))
                 .select(F.lit(name).alias("table_name"), "column_name", "distinct_values")
             )
     out = _union(frames)

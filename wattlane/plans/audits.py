@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from wattlane import schemas
 from wattlane.operators import audit, profile
 from wattlane.plans import store
-from wattlane.plans.ingest import ingest_load, ingest_prices
+from wattlane.plans.ingest import raw_load, raw_prices
 from wattlane.session import path_exists
+from wattlane.sources import feeds
 
 SAMPLE_ROWS = 100_000
 SAMPLE_SEED = 42
@@ -36,12 +37,8 @@ class StoredSplits:
     def split(self, name: str) -> DataFrame | None:
         return store.read_split(self.spark, self.files, name)
 
-    def schema(self):
-        for s in schemas.SPLITS:
-            df = self.split(s)
-            if df is not None:
-                return df.schema
-        return None
+    def split_schemas(self) -> list:
+        return [self.split(s).schema for s in schemas.SPLITS if s in self.present]
 
     def in_stored_order(self) -> DataFrame:
         """Rows with their split rank, file name and row position, for order checks."""
@@ -66,7 +63,7 @@ def stored(spark: SparkSession, source_dir: str) -> StoredSplits:
 # ------------------------------------------------------------------ checks
 def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected types of six matrix columns against the stored splits."""
-    return audit.schema_check(spark, stored(spark, source_dir).schema())
+    return audit.schema_check(spark, stored(spark, source_dir).split_schemas())
 
 
 def critical_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,7 +160,7 @@ def feature_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     s = stored(spark, source_dir)
     cols = "check_name string, subject string, observed string, passed boolean, blocking boolean"
-    schema_rows = audit.schema_check(spark, s.schema()).select(
+    schema_rows = audit.schema_check(spark, s.split_schemas()).select(
         F.lit("schema").alias("check_name"), F.col("column_name").alias("subject"),
         F.coalesce("actual", F.lit("missing")).alias("observed"), (F.col("status") == "match").alias("passed"),
         F.lit(False).alias("blocking"))
@@ -255,7 +252,7 @@ def missing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ raw tables
 def key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (zone, time) keys shared by the raw price and load tables, both ways."""
-    prices = ingest_prices(spark, source_dir)
-    load = ingest_load(spark, source_dir)
+    prices = raw_prices(feeds.read_prices(spark, source_dir))
+    load = raw_load(feeds.read_load(spark, source_dir))
     return audit.key_overlap(prices, load, "prices", "load").unionByName(
         audit.key_overlap(load, prices, "load", "prices"))

@@ -21,15 +21,15 @@ KEY = schemas.KEY
 def raw_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three raw tables (prices, load, long generation) built from the feeds."""
     return (
-        ingest.ingest_prices(spark, source_dir),
-        ingest.ingest_load(spark, source_dir),
-        ingest.ingest_generation(spark, source_dir),
+        ingest.raw_prices(feeds.read_prices(spark, source_dir)),
+        ingest.raw_load(feeds.read_load(spark, source_dir)),
+        ingest.raw_generation(feeds.read_generation(spark, source_dir)),
     )
 
 
 def generation_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long generation pivoted to one column per fuel, absent fuels 0.0."""
-    return generation.pivot_fuels(ingest.ingest_generation(spark, source_dir))
+    return generation.pivot_fuels(ingest.raw_generation(feeds.read_generation(spark, source_dir)))
 
 
 def hourly_market(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def hourly_market_resampled(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly mean load per zone with the number of readings."""
-    return market.hourly_load(ingest.ingest_load(spark, source_dir))
+    return market.hourly_load(ingest.raw_load(feeds.read_load(spark, source_dir)))
 
 
 def history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,19 +3,24 @@
 The raw tables are the result of applying every run in ``run_id`` order (or,
 for generation, every delivery in ``delivery_id`` order). Applying all of
 them at once is the same as applying them one after another, so the batch
-jobs below compute the tables with one aggregation per feed; the streaming
-job applies them micro-batch by micro-batch with the same merge rules
-(:mod:`wattlane.sources.store`).
+jobs below compute the tables with one aggregation per feed and merge the
+result into the stored table; ``ingest_run`` merges a single run the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattlane import schemas
 from wattlane.operators import clean, generation
-from wattlane.sources import chunks, feeds
+from wattlane.session import fresh_folder, path_exists
+from wattlane.sources import chunks, feeds, store
 
 KEY = schemas.KEY
 
@@ -71,6 +76,14 @@ def _stage_counts(feed: DataFrame, value: str, bounds: tuple[float, float], name
     )
 
 
+def _price_counts(feed: DataFrame) -> DataFrame:
+    return _stage_counts(feed, "price_eur_mwh", schemas.PRICE_BOUNDS, "price")
+
+
+def _load_counts(feed: DataFrame) -> DataFrame:
+    return _stage_counts(feed, "load_mw", schemas.LOAD_BOUNDS, "load")
+
+
 def _generation_counts(feed: DataFrame) -> DataFrame:
     rows = clean.by_key(feed.select("delivery_id", "row_no", "run_id", *KEY, "psr_type", "gen_mw"))
     mapped = generation.mapped_rows(rows)
@@ -96,8 +109,8 @@ def _generation_counts(feed: DataFrame) -> DataFrame:
 def counts(price_feed: DataFrame, load_feed: DataFrame, generation_feed: DataFrame) -> DataFrame:
     """Rows fetched, removed by cleaning, submitted and newly stored, per feed, run and zone."""
     out = (
-        _stage_counts(price_feed, "price_eur_mwh", schemas.PRICE_BOUNDS, "price")
-        .unionByName(_stage_counts(load_feed, "load_mw", schemas.LOAD_BOUNDS, "load"))
+        _price_counts(price_feed)
+        .unionByName(_load_counts(load_feed))
         .unionByName(_generation_counts(generation_feed))
     )
     return out.select(
@@ -106,6 +119,27 @@ def counts(price_feed: DataFrame, load_feed: DataFrame, generation_feed: DataFra
     )
 
 
+@dataclass(frozen=True)
+class RawTable:
+    """How a raw table is read from its feed, built, keyed, merged and counted."""
+
+    read: Callable[[SparkSession, str], DataFrame]
+    build: Callable[[DataFrame], DataFrame]
+    count: Callable[[DataFrame], DataFrame]
+    schema: T.StructType
+    key: list[str]
+    value: str
+    newest_wins: bool = False
+
+
+RAW = {
+    "prices": RawTable(feeds.read_prices, raw_prices, _price_counts, schemas.RAW_PRICES, KEY, "price_eur_mwh", True),
+    "load": RawTable(feeds.read_load, raw_load, _load_counts, schemas.RAW_LOAD, KEY, "load_mw"),
+    "generation": RawTable(feeds.read_generation, raw_generation, _generation_counts, schemas.RAW_GENERATION,
+                           generation.GEN_KEY, "gen_mw"),
+}
+
+
 # ----------------------------------------------------------------- jobs
 def clean_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price rows per run that survive deduplication and the range filter."""
@@ -122,19 +156,66 @@ def generation_by_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
     return generation.generation_by_fuel(feeds.read_generation(spark, source_dir))
 
 
-def ingest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw price table after merging every run."""
-    return raw_prices(feeds.read_prices(spark, source_dir))
+def _merge(spark: SparkSession, feed: DataFrame, table: str, folder: str) -> DataFrame:
+    """Merge feed rows into the raw table below ``folder``; returns the changed keys with old and new values."""
+    spec = RAW[table]
+    return store.merge_table(spark, f"{folder}/{table}", spec.build(feed), spec.key, spec.newest_wins)
+
+
+def _record(counted: DataFrame, folder: str) -> None:
+    """Add counts to the log of ingest runs below ``folder``."""
+    counted.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{folder}/ingest_counts")
+
+
+def _ingest(spark: SparkSession, source_dir: str, table: str, folder: str | None) -> DataFrame:
+    spec = RAW[table]
+    folder = folder or fresh_folder(spark, source_dir, "raw")
+    feed = spec.read(spark, source_dir)
+    _merge(spark, feed, table, folder)
+    _record(spec.count(feed), folder)
+    return spark.read.schema(spec.schema).parquet(f"{folder}/{table}")
+
+
+def ingest_prices(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge every run into the raw price table below ``folder`` (default: a new one), log its counts, return the table."""
+    return _ingest(spark, source_dir, "prices", folder)
+
+
+def ingest_load(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Add every run to the raw load table below ``folder`` (default: a new one), log its counts, return the table."""
+    return _ingest(spark, source_dir, "load", folder)
+
 
+def ingest_generation(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Add every delivery to the raw generation table below ``folder`` (default: a new one), log counts, return the table."""
+    return _ingest(spark, source_dir, "generation", folder)
 
-def ingest_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw load table after adding every run."""
-    return raw_load(feeds.read_load(spark, source_dir))
 
+def ingest_run(spark: SparkSession, source_dir: str, run: int | None = None, folder: str | None = None) -> DataFrame:
+    """Merge one ingest run, by default the newest, into the raw tables and report every key it added or changed.
 
-def ingest_generation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw long generation table after adding every delivery."""
-    return raw_generation(feeds.read_generation(spark, source_dir))
+    A table that ``folder`` (default: a new one) lacks is first built from the earlier runs. Only prices are ever
+    updated; merging the same run again reports nothing.
+    """
+    folder = folder or fresh_folder(spark, source_dir, "raw")
+    landed = {name: spec.read(spark, source_dir) for name, spec in RAW.items()}
+    if run is None:
+        newest = [rows.agg(F.max("run_id")).first()[0] for rows in landed.values()]
+        run = max((n for n in newest if n is not None), default=0)
+    changes = []
+    for name, spec in RAW.items():
+        rows = landed[name]
+        if not path_exists(spark, f"{folder}/{name}"):
+            _merge(spark, rows.where(F.col("run_id") < run), name, folder)
+        changed = _merge(spark, rows.where(F.col("run_id") == run), name, folder)
+        _record(spec.count(rows.where(F.col("run_id") <= run)).where(F.col("run_id") == run), folder)
+        fuel = F.col("fuel_type") if "fuel_type" in spec.key else F.lit(None).cast("string")
+        changes.append(changed.select(
+            F.lit(name).alias("table_name"), *KEY, fuel.alias("fuel_type"),
+            F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("change"),
+            F.col(f"old.{spec.value}").cast("double").alias("old_value"),
+            F.col(f"new.{spec.value}").cast("double").alias("new_value")))
+    return reduce(DataFrame.unionByName, changes)
 
 
 def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:

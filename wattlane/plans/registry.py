@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlane import schemas
 from wattlane.operators import registry
+from wattlane.session import fresh_folder, path_exists
 from wattlane.sources import feeds
 
 
@@ -39,20 +42,19 @@ def append_versions(new_rows: DataFrame, version_table: DataFrame, path: str) ->
     return new_rows.sparkSession.read.parquet(path)
 
 
-def promote_champion(spark: SparkSession, source_dir: str) -> DataFrame:
+def promote_champion(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Register the forecasting experiment's best run as a new champion version.
 
-    The version log is copied with the new row into a fresh folder of the
-    workspace; earlier versions stay as they are. Returns the appended row.
+    The version log lies below ``folder`` (default: a new one), starts as a copy of the landed log and grows by one row
+    with every call; earlier versions stay as they are. Returns the appended row.
     """
-    from wattlane.session import fresh_folder
-
-    new = promotion(runs(spark, source_dir), versions(spark, source_dir))
-    folder = fresh_folder(spark, source_dir, "registry")
-    staged = f"{folder}/promotion"
-    new.write.mode("overwrite").parquet(staged)
+    folder = folder or fresh_folder(spark, source_dir, "registry")
+    log, staged = f"{folder}/model_versions", f"{folder}/promotions/{uuid.uuid4().hex[:12]}"
+    if not path_exists(spark, log):
+        versions(spark, source_dir).select(*schemas.MODEL_VERSIONS.names).write.parquet(log)
+    promotion(runs(spark, source_dir), spark.read.schema(schemas.MODEL_VERSIONS).parquet(log)).write.parquet(staged)
     appended = spark.read.parquet(staged)
-    append_versions(appended, versions(spark, source_dir), f"{folder}/model_versions")
+    appended.select(*schemas.MODEL_VERSIONS.names).write.mode("append").parquet(log)
     return appended
 
 

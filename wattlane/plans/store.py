@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattlane import schemas
 from wattlane.plans import features
-from wattlane.session import fingerprint, is_complete, workspace
+from wattlane.session import fingerprint, fresh_folder, is_complete, path_exists, workspace
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,9 @@ def write_matrix(matrix_with_split: DataFrame, root: str) -> MatrixFiles:
     ordered = matrix_with_split.repartitionByRange("split", *schemas.KEY).sortWithinPartitions("split", *schemas.KEY)
     ordered.write.mode("overwrite").partitionBy("split").parquet(files.splits)
     spark = matrix_with_split.sparkSession
+    for name in schemas.SPLITS:
+        if not path_exists(spark, files.split(name)):
+            spark.createDataFrame([], schemas.MATRIX).coalesce(1).write.parquet(files.split(name))
     stored = spark.read.parquet(files.splits).select(*schemas.MATRIX_COLUMNS)
     stored.repartitionByRange(*schemas.KEY).sortWithinPartitions(*schemas.KEY).write.mode("overwrite").parquet(
         files.full
@@ -66,8 +69,6 @@ def build_matrix_files(spark: SparkSession, source_dir: str, root: str | None =
 
 def read_split(spark: SparkSession, files: MatrixFiles, name: str) -> DataFrame | None:
     """One stored split, or None when its folder is missing."""
-    from wattlane.session import path_exists
-
     path = files.split(name)
     if not path_exists(spark, path):
         return None
@@ -75,8 +76,6 @@ def read_split(spark: SparkSession, files: MatrixFiles, name: str) -> DataFrame
 
 
 def read_full(spark: SparkSession, files: MatrixFiles) -> DataFrame | None:
-    from wattlane.session import path_exists
-
     if not path_exists(spark, files.full):
         return None
     return spark.read.parquet(files.full)
@@ -95,3 +94,9 @@ def stacked(spark: SparkSession, files: MatrixFiles, names: list[str] | None = N
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def feature_matrix(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the 22-column feature matrix and its splits below ``root`` (default: a new folder); returns the matrix."""
+    files = write_matrix(features.matrix_with_split(spark, source_dir), root or fresh_folder(spark, source_dir, "matrix"))
+    return spark.read.parquet(files.full)

@@ -141,9 +141,6 @@ RAW_GENERATION = T.StructType(
 # ------------------------------------------------------------ constants
 KEY = ["country_code", "period_start"]
 
-# The five bidding zones the forecaster was built for.
-ZONES = ["GR", "DE_LU", "FR", "ES", "PL"]
-
 # Feed fuel names (ENTSO-E production types) and the nine model fuels they map to.
 FUEL_MAP = {
     "Fossil Hard coal": "Coal",

@@ -47,11 +47,6 @@ def fresh_folder(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return workspace(spark, source_dir, *parts, uuid.uuid4().hex[:12])
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Read and format timestamps in UTC. Operators do not depend on it."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
@@ -73,6 +68,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the caller has just written."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm

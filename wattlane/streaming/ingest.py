@@ -19,6 +19,7 @@ checkpoint. No watermark is used; rows of any age are accepted.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,12 +89,16 @@ class FeedIngest:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoints/{self.spec.feed}"
 
+    def staging(self) -> str:
+        """A new folder for rows on their way into a table."""
+        return f"{self.root}/staging/{self.spec.table}-{uuid.uuid4().hex[:12]}"
+
     def step(self, batch: DataFrame, batch_id: int) -> None:
         rows = _with_day(feeds.with_nan_as_null(batch))
         days = [r[DAY] for r in rows.select(DAY).distinct().collect()]
         if not days:
             return
-        rows.write.mode("append").partitionBy(DAY).parquet(self.landed)
+        rows.repartition(DAY).write.mode("append").partitionBy(DAY).parquet(self.landed)
         landed = self.spark.read.parquet(self.landed).where(F.col(DAY).isin(days)).drop(DAY)
         raw = _with_day(self.spec.build(landed))
         if "ingestion_timestamp" in raw.columns and path_exists(self.spark, self.raw):
@@ -102,12 +107,11 @@ class FeedIngest:
                 *key, F.col("ingestion_timestamp").alias("_first"))
             raw = raw.join(before, key, "left").withColumn(
                 "ingestion_timestamp", F.coalesce("_first", "ingestion_timestamp")).drop("_first")
-        store.swap_partitions(self.spark, raw, self.raw, f"{self.root}/staging/{self.spec.table}/{batch_id}", DAY)
+        store.swap_partitions(self.spark, raw, self.raw, self.staging(), DAY)
         if self.hourly:
             fresh = self.spark.read.parquet(self.raw).where(F.col(DAY).isin(days)).drop(DAY)
             hourly = market.hourly_mean(fresh, ["price_eur_mwh"], count_as="readings")
-            store.swap_partitions(self.spark, _with_day(hourly), self.hourly_table,
-                                  f"{self.root}/staging/hourly/{batch_id}", DAY)
+            store.swap_partitions(self.spark, _with_day(hourly), self.hourly_table, self.staging(), DAY)
 
     def run(self, source_dir: str, max_files: int | None = None) -> None:
         """Process everything available now, resuming from the checkpoint, then stop."""
