@@ -173,7 +173,7 @@ def _ingest(spark: SparkSession, source_dir: str, table: str, folder: str | None
     feed = spec.read(spark, source_dir)
     _merge(spark, feed, table, folder)
     _record(spec.count(feed), folder)
-    return spark.read.schema(spec.schema).parquet(f"{folder}/{table}")
+    return spark.read.schema(spec.schema).parquet(f"{folder}/{table}").select(*spec.schema.names)
 
 
 def ingest_prices(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
