@@ -19,13 +19,28 @@ from wattlane.llm.automaton import Scanner, compile_scanner
 
 
 class Rule(NamedTuple):
-    """A kind of secret. The secret itself is ``group`` of the match and has at least ``shortest`` characters."""
+    """A kind of secret. The secret itself is ``group`` of the match and has at least ``shortest`` characters.
+
+    ``tail`` reads on where ``expression`` ends and always matches, if only nothing. It says how far a match goes, not
+    where one begins, so the automaton does without it.
+    """
 
     kind: str
     expression: bytes
     group: int
     shortest: int
+    tail: bytes = b""
+
 
+#: What follows the first line of a private key: all up to its last line or, where that is missing, header fields and
+#: base64 lines. Lines may be quoted, indented, joined by blanks or parted by a written-out backslash and n.
+_KEY_BODY = rb"""(?x:
+    (?: [^-] | -(?!----) )*+ -----END\ [A-Z\ ]*PRIVATE\ KEY-----
+    | (?: (?: [\s"'>\#*|,+] | \\[nr]? )*+ [A-Za-z-]+:\ *[\w,-]+ )*
+      (?: (?: [\s"'>\#*|,+] | \\[nr]? )*+ [A-Za-z0-9+/]{20,}={0,2} )+
+      (?: (?: [\s"'>\#*|,+] | \\[nr]? )*+ [A-Za-z0-9+/]+ (?: ={1,2} | (?= [\ \t"',+]* (?: [\r\n\\] | \Z ) ) ) )?
+    |
+)"""
 
 #: The first three make up the digest column, in this order.
 RULES = (
@@ -37,7 +52,7 @@ RULES = (
     Rule("chat", rb"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("payment", rb"[rs]k_live_[A-Za-z0-9]+", 0, 24),
     Rule("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
-    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, _KEY_BODY),
 )
 DIGEST_KINDS = 3
 PLACEHOLDER = b"[removed]"
@@ -57,7 +72,7 @@ class SecretFinder:
 
     def __init__(self, scanner: Scanner, rules: tuple[Rule, ...]) -> None:
         self.scanner, self.rules = scanner, rules
-        self.expressions = [re.compile(rule.expression) for rule in rules]
+        self.expressions = [re.compile(rule.expression + rule.tail) for rule in rules]
 
     def find(self, data: bytes) -> list[Span]:
         spans = []
