@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlane.llm import (
+    benchmark_passages,
     language_id,
     language_model,
     license_scan,
@@ -13,6 +14,7 @@ from wattlane.llm import (
     near_vectors,
     piece_transducer,
     quality,
+    ranked_search,
     secret_scan,
     simhash,
 )
@@ -81,3 +83,17 @@ def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language_id.fit_languages(documents.where(_fold(4) != 2))
     found = language_id.identify_languages(documents, model)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def search_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 best documents for the text of every benchmark item."""
+    return ranked_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def contaminated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document is made of benchmark passages, and which items these are from."""
+    found = benchmark_passages.find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))

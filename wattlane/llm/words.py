@@ -23,6 +23,8 @@ _BYTES = np.arange(256)
 WORD_BYTE = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 FIRST_BYTE = (_BYTES & 0xC0) != 0x80  # bytes that begin a code point
+#: ASCII letters and digits, and all bytes of other characters.
+TERM_BYTE = ((_BYTES >= 48) & (_BYTES <= 57)) | ((LOWER >= 97) & (LOWER <= 122)) | (_BYTES >= 128)
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -60,9 +62,9 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         first = stop
 
 
-def find_words(block: Block) -> Words:
-    """Every word of a block; words never reach from one text into the next."""
-    inside = WORD_BYTE[block.data]
+def find_words(block: Block, letters: np.ndarray = WORD_BYTE) -> Words:
+    """Every run of ``letters`` in a block; words never reach from one text into the next."""
+    inside = letters[block.data]
     size = len(inside)
     before = np.zeros(size, bool)
     before[1:] = inside[:-1]
