@@ -74,6 +74,25 @@ def test_vector_links_equal_all_pairs(spark):
     assert near and {k: (r.n_links, r.component) for k, r in found.items()} == {k: (degree[k], low[k]) for k in range(len(rows))}
 
 
+@pytest.mark.parametrize("spread", ["even", "half empty", "falling", "short"])
+def test_near_vectors_share_a_filter(spread):
+    """Also where a vector's length lies in few of its dimensions, as after a principal component analysis."""
+    chance = np.random.default_rng(5)
+    scale = {"even": np.ones(64), "half empty": np.repeat([1, 0], 32), "falling": 1 / np.arange(1, 65), "short": np.ones(3)}[spread]
+    one = chance.normal(size=(2000, len(scale))) * scale
+    two = one + chance.normal(size=one.shape) * scale * 0.33
+    one, two = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (one, two))
+    near = np.flatnonzero(((one * two).sum(1) >= 0.93) & ((one * two).sum(1) < 0.96))
+    met = [len(np.intersect1d(near_vectors.matching_filters(one[k]), near_vectors.matching_filters(two[k]))) > 0 for k in near]
+    assert len(near) > 100 and np.mean(met) >= 0.99
+
+
+def test_vectors_without_rows_or_partners(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0], 0, 5), (2, [1.0], 0, 5), (3, [], 0, 5)], "vec_id long, embedding array<double>, label int, n_links int")
+    assert {(r.vec_id, r.n_links, r.component) for r in near_vectors.near_vectors(table).collect()} == {(1, 0, 1), (2, 0, 2), (3, 0, 3)}
+    assert near_vectors.near_vectors(table.where("false")).count() == 0
+
+
 def test_targets_share_the_excess():
     sources = mixing.set_targets([(None, 100, 1), ("b", 1000, 9), ("a", 10, 1), ("c", 0, 2)])
     assert [(s.source, s.target) for s in sources] == [("a", 30), ("b", 780), ("c", 0), (None, 300)]

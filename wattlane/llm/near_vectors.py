@@ -4,6 +4,8 @@ A filter is a direction on the sphere; a vector falls into it if it points close
 high cosine share some of their filters with near certainty, others hardly ever, so only vectors that share a filter are
 compared. Directions are product codes: one of ``CODES`` random directions for either half of the dimensions. That gives
 CODES x CODES filters, of which the matching ones can be listed from 2 x ``CODES`` products, without trying them all.
+All vectors are first turned by one fixed random rotation, which changes no cosine but spreads the length of any vector
+evenly over both halves, also where its dimensions are sorted by variance or mostly zero.
 """
 
 from __future__ import annotations
@@ -19,37 +21,33 @@ from pyspark.sql import functions as F
 from wattlane.llm.components import connected_components
 
 CODES = 4096
-#: How many filters a random vector falls into on average.
-FILTERS_PER_VECTOR = 112
+#: Shorter vectors are turned into a space of so many dimensions.
+LEAST_DIMENSION = 32
+#: Each vector's threshold is set so that it exceeds this many filters; none ends up with too few to meet its neighbours.
+FILTERS_PER_VECTOR = 64
 #: Vectors of one filter are compared in blocks of at most about so many.
 BLOCK_VECTORS = 512
 
 
 @lru_cache(maxsize=8)
-def _codes(dimension: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """The directions for both halves of the dimensions and the product from which on a vector matches."""
+def _codes(dimension: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The rotation and the directions for both halves of the turned dimensions."""
+    size = max(dimension, LEAST_DIMENSION)
     chance = np.random.default_rng(dimension)
-    halves = [chance.standard_normal((size, CODES)) for size in (dimension - dimension // 2, dimension // 2)]
-    halves = [half / np.maximum(np.linalg.norm(half, axis=0), 1e-300) for half in halves]
-    vectors = chance.standard_normal((32, dimension))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    one, two = vectors[:, : len(halves[0])] @ halves[0], np.sort(vectors[:, len(halves[0]) :] @ halves[1])
-    low, high = 0.0, 2.0
-    for _ in range(30):
-        middle = (low + high) / 2
-        matches = sum(int((CODES - np.searchsorted(t, middle - o)).sum()) for o, t in zip(one, two))
-        low, high = (middle, high) if matches > FILTERS_PER_VECTOR * len(vectors) else (low, middle)
-    return halves[0], halves[1], low
+    rotation = np.linalg.qr(chance.standard_normal((size, size)))[0][:dimension]
+    codes = [chance.standard_normal((part, CODES)) for part in (size - size // 2, size // 2)]
+    return rotation, [half / np.linalg.norm(half, axis=0) for half in codes]
 
 
 def matching_filters(vector: np.ndarray) -> np.ndarray:
-    """The numbers of all filters that a unit vector falls into."""
-    first, second, least = _codes(len(vector))
-    one, two = vector[: len(first)] @ first, vector[len(first) :] @ second
-    order = np.argsort(-two)
-    rows = np.flatnonzero(one >= least - two[order[0]])
-    counts = np.searchsorted(-two[order], one[rows] - least, "right")
-    return np.sort(np.concatenate([row * CODES + order[:count] for row, count in zip(rows, counts)] or [rows]))
+    """The numbers of the filters that a unit vector falls into, in ascending order."""
+    rotation, codes = _codes(len(vector))
+    products = [half @ code for half, code in zip(np.split(vector @ rotation, [len(codes[0])]), codes)]
+    # A filter among the first n has both of its directions among the first n of their half.
+    one, two = (np.argpartition(-p, FILTERS_PER_VECTOR)[:FILTERS_PER_VECTOR] for p in products)
+    sums = (products[0][one][:, None] + products[1][two]).ravel()
+    best = np.argpartition(-sums, FILTERS_PER_VECTOR)[:FILTERS_PER_VECTOR]
+    return np.sort(one[best // len(two)] * CODES + two[best % len(two)]).astype(np.int32)
 
 
 def _unit_vectors(column: pa.Array) -> list[np.ndarray]:
@@ -112,13 +110,13 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", group: str = "label",
         for batch in batches:
             filters = [matching_filters(v) for v in _unit_vectors(batch.column("embedding"))]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(filters, pa.list_(pa.int64()))], [*batch.schema.names, "filters"]
+                [*batch.columns, pa.array(filters, pa.list_(pa.int32()))], [*batch.schema.names, "filters"]
             )
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     part = vectors.schema[group].dataType.simpleString()
     decoded = same.mapInArrow(
-        decode, f"part {part}, embedding {kind}, first long, copies long, filters array<long>"
+        decode, f"part {part}, embedding {kind}, first long, copies long, filters array<int>"
     ).checkpoint()
     member = decoded.select("part", F.size("embedding").alias("dimension"), "first", F.explode("filters").alias("filter"))
     bucket = ["part", "dimension", "filter"]
