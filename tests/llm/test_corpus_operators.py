@@ -130,10 +130,10 @@ def test_language_model_counts_and_gain(spark):
         assert row.base_score == pytest.approx(base)
     held = [r for r in rows if r.doc_id % 4 == 0]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
-    # Over all classes, and over all words of a class with one unknown word, probabilities add up to one.
+    # Over all words of a group with one unknown word, probabilities add up to one.
     inside = Counter()
     for row in language_model.count_words(table.where("doc_id % 4 > 0")).collect():
-        inside[row["class"]] += row.n + 1
+        inside[row.group] += row.n + 1
     assert all(math.log10(n + 1) == pytest.approx(model.inner[k]) for k, n in inside.items())
     assert language_model.score_texts(empty(spark), language_model.fit_language_model(empty(spark))).count() == 0
 

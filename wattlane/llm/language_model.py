@@ -1,10 +1,12 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-The probability of a word is that of its class in the context, times that of the word in its class. Words that end alike
-share a class, so any word has one, known or not. The class comes from a maximum-entropy model: a softmax over the sum of
+The probability of a word is that of its class in the context, times that of its group within the class in the context,
+times that of the word in its group. Words that end alike share a class, and a class is dealt into groups by the words'
+hashes, so any word has both, known or not. Class and group come from a maximum-entropy model: a softmax over the sum of
 weight rows, one row for each active feature. Features are the previous word, the previous two words, and the word before
-the previous one alone (a skip), hashed into a fixed number of rows. Inside a class only the word's own weight counts; its
-best value is known in closed form, the smoothed share of the class that the word makes up in the training texts.
+the previous one alone (a skip); for the group each is joined with the class. They are hashed into a table whose rows grow
+with the number of distinct words. Inside a group only the word's own weight counts; its best value is known in closed
+form, the smoothed share of the group that the word makes up in the training texts.
 
 Training runs in rounds over disjoint parts of the training texts: every task takes gradient steps on its own texts, and
 the changes are averaged in Spark, each row weighted by how often a task saw its feature. Word counts live in a table. Its
@@ -24,11 +26,12 @@ from pyspark.sql import functions as F
 from wattlane.llm.words import LOWER, Block, find_words, mix, span_hashes, text_blocks
 
 CLASSES = 32
-ROWS = 1 << 12
+#: Rows of the feature table: one for every ``WORDS_PER_ROW`` distinct words, rounded to a power of two between these.
+LEAST_ROWS, MOST_ROWS, WORDS_PER_ROW = 1 << 16, 1 << 20, 1 << 4
 ROWS_PER_BLOCK = 1 << 6
 ROUNDS = 2
 BATCH, SCORED_AT_ONCE = 1 << 13, 1 << 11
-STEP = 0.15
+STEP = 0.6
 FREQUENT_WORDS = 1 << 18
 
 _END, _BEGIN = np.uint64(0x51ED270B7A3C1F05), np.uint64(0x2545F4914F6CDD1D)
@@ -36,16 +39,20 @@ _SLOT_BITS = np.uint64(64 - 20)
 
 
 class Tokens(NamedTuple):
-    """Hash, class, text number and feature rows of every token of a block; a text's last token is its end."""
+    """Hash, group number and text number of every token of a block; a text's last token is its end.
+
+    ``choices`` lists the class of every token and then its place in the class, ``features`` the rows that predict them.
+    """
 
     hashes: np.ndarray
-    classes: np.ndarray
+    groups: np.ndarray
     rows: np.ndarray
+    choices: np.ndarray
     features: np.ndarray
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` of the classes, ``inner`` (per class log10 of words seen, of distinct ones and one more), totals,
+    """``weights`` of the choices, ``inner`` (per group log10 of words seen, of distinct ones and one more), totals,
     the table of word ``counts`` (``word``, ``n``), and its frequent part as hashed arrays."""
 
     weights: np.ndarray
@@ -57,8 +64,8 @@ class LanguageModel(NamedTuple):
     frequent: tuple[np.ndarray, np.ndarray]
 
 
-def tokenize(block: Block) -> Tokens:
-    """Lower-case words of every text, each text closed by an end token."""
+def tokenize(block: Block, table: int = LEAST_ROWS) -> Tokens:
+    """Lower-case words of every text, each text closed by an end token; features fall into a ``table`` of so many rows."""
     data = LOWER[block.data]
     words = find_words(block)
     texts = block.stop - block.first
@@ -77,63 +84,67 @@ def tokenize(block: Block) -> Tokens:
     begins = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)
     one[begins], two[begins] = _BEGIN, _BEGIN
     two[begins[begins + 1 < len(two)] + 1] = _BEGIN
-    shift = np.uint64(64 - int(ROWS).bit_length() + 1)
-    features = np.stack([mix(key) >> shift for key in (one, one * np.uint64(3) + two, two ^ _END)]).astype(np.uint16)
-    return Tokens(hashes, classes, rows, features)
-
-
-def class_scores(weights: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """Natural logarithm of the probability of each token's class in its context."""
-    found = np.empty(len(tokens.classes))
+    shift = np.uint64(64 - int(table).bit_length() + 1)
+    keys = np.stack([np.zeros_like(one), one, one * np.uint64(3) + two, two ^ _END])
+    given = mix(classes.astype(np.uint64) + np.uint64(1))
+    # Row numbers of two bytes are sorted far faster.
+    features = (mix(np.concatenate([keys, keys ^ given], 1)) >> shift).astype(np.uint16 if table <= 1 << 16 else np.uint32)
+    groups = (hashes % np.uint64(CLASSES)).astype(np.int64)
+    return Tokens(hashes, classes * CLASSES + groups, rows, np.concatenate([classes, groups]), features)
+
+
+def group_scores(weights: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Natural logarithm of the probability of each token's group in its context."""
+    found = np.empty(len(tokens.choices))
     for a in range(0, len(found), SCORED_AT_ONCE):
         logits = _logits(weights, tokens.features[:, a : a + SCORED_AT_ONCE])
         logits -= logits.max(0)
-        own = logits[tokens.classes[a : a + SCORED_AT_ONCE], np.arange(logits.shape[1])]
+        own = logits[tokens.choices[a : a + SCORED_AT_ONCE], np.arange(logits.shape[1])]
         found[a : a + SCORED_AT_ONCE] = own - np.log(np.exp(logits, out=logits).sum(0))
-    return found
+    return found.reshape(2, -1).sum(0)
 
 
 def _logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """By class and token, the sum of the weights of the token's features and of the row for all tokens, the last one."""
+    """By choice and token, the sum of the weights of the token's features."""
     logits = weights.take(features[0], 0)
     for row in features[1:]:
         logits += weights.take(row, 0)
-    logits += weights[-1]
     return np.ascontiguousarray(logits.T)
 
 
 class _Trainer:
-    """Gradient steps with a rate that falls for each weight as its gradients add up."""
+    """Gradient steps with a rate that falls for each row of weights as its gradients add up."""
 
     def __init__(self, weights: np.ndarray) -> None:
         self.begin, self.weights = weights, weights.copy()
-        self.squares = np.full_like(weights, 1e-2)
+        self.squares = np.full(len(weights), 1e-2, np.float32)
         self.seen = np.zeros(len(weights), np.int64)
 
     def learn(self, tokens: Tokens) -> None:
-        for a in range(0, len(tokens.classes), BATCH):
-            features, classes = tokens.features[:, a : a + BATCH], tokens.classes[a : a + BATCH]
+        for a in range(0, len(tokens.choices), BATCH):
+            features, choices = tokens.features[:, a : a + BATCH], tokens.choices[a : a + BATCH]
             wrong = _logits(self.weights, features)
             wrong -= wrong.max(0)
             np.exp(wrong, out=wrong)
             wrong /= wrong.sum(0)
-            wrong[classes, np.arange(len(classes))] -= 1
+            wrong[choices, np.arange(len(choices))] -= 1
             flat = features.ravel()
             order = np.argsort(flat, kind="stable")
             ordered = flat[order]
             first = np.flatnonzero(np.diff(ordered, prepend=ordered[0] + 1))
-            gradient = np.add.reduceat(wrong.take(order % len(classes), 1), first, axis=1)
-            self._step(ordered[first], np.ascontiguousarray(gradient.T))
-            self._step(np.array([len(self.weights) - 1]), wrong.sum(1)[None, :])
-            self.seen += np.bincount(flat, minlength=len(self.seen))
-            self.seen[-1] += len(classes)
+            counts = np.diff(first, append=len(flat))
+            wrong, order = np.ascontiguousarray(wrong.T), order % len(choices)
+            gradient = wrong.take(order[first], 0)
+            again = counts > 1  # most rows occur once in a batch and need no sum
+            if again.any():
+                many = counts[again]
+                gradient[again] = np.add.reduceat(wrong.take(order[np.repeat(again, counts)], 0), np.cumsum(many) - many, axis=0)
+            self._step(ordered[first], gradient)
+            self.seen[ordered[first]] += counts
 
     def _step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
-        squares = self.squares.take(rows, 0)
-        squares += gradient * gradient
-        self.squares[rows] = squares
-        gradient *= STEP
-        gradient /= np.sqrt(squares, out=squares)
+        self.squares[rows] += np.einsum("rc,rc->r", gradient, gradient)
+        gradient *= (STEP / np.sqrt(self.squares[rows]))[:, None]
         self.weights[rows] -= gradient
 
 
@@ -145,7 +156,7 @@ def _train_round(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
         trainer = _Trainer(weights)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                trainer.learn(tokenize(block))
+                trainer.learn(tokenize(block, len(weights)))
         for a in range(0, len(weights), ROWS_PER_BLOCK):
             part = slice(a, a + ROWS_PER_BLOCK)
             if (seen := trainer.seen[part]).any():
@@ -178,24 +189,24 @@ def _train_round(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """How often each token occurs in all texts: ``word`` (its hash), ``class`` and ``n``."""
+    """How often each token occurs in all texts: ``word`` (its hash), ``group`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
 
         def merged() -> pa.RecordBatch:
-            words, classes, counts = (np.concatenate(column) for column in zip(*parts))
+            words, groups, counts = (np.concatenate(column) for column in zip(*parts))
             found, first, inverse = np.unique(words, return_index=True, return_inverse=True)
             totals = np.bincount(inverse, counts, len(found)).astype(np.int64)
             return pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(classes[first].astype(np.int32)), pa.array(totals)], ["word", "class", "n"]
+                [pa.array(found.view(np.int64)), pa.array(groups[first].astype(np.int32)), pa.array(totals)], ["word", "group", "n"]
             )
 
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 tokens = tokenize(block)
                 words, first, counts = np.unique(tokens.hashes, return_index=True, return_counts=True)
-                parts.append((words, tokens.classes[first], counts))
+                parts.append((words, tokens.groups[first], counts))
                 held += len(words)
                 if held > 2_000_000:
                     yield merged()
@@ -203,15 +214,15 @@ def count_words(documents: DataFrame) -> DataFrame:
         if parts:
             yield merged()
 
-    return documents.select("text").mapInArrow(count, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return documents.select("text").mapInArrow(count, "word long, group int, n long").groupBy("word", "group").agg(F.sum("n").alias("n"))
 
 
 def fit_language_model(documents: DataFrame) -> LanguageModel:
     """Fit the model on the whole texts of all ``documents``; a null text is empty and has only its end."""
     counts = count_words(documents).checkpoint()
-    inner, tokens, distinct = np.zeros(CLASSES), 0, 0
-    for row in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        inner[row["class"]] = np.log10(row.n + row.v + 1)
+    inner, tokens, distinct = np.zeros(CLASSES * CLASSES), 0, 0
+    for row in counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        inner[row.group] = np.log10(row.n + row.v + 1)
         tokens, distinct = tokens + row.n, distinct + row.v
     # The frequent words: counts fall into steps of a quarter power of two; take whole steps from the top.
     least, room = 1 << 62, FREQUENT_WORDS
@@ -226,7 +237,8 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
     at = (words >> _SLOT_BITS).astype(np.int64)
     slots[0][at], slots[1][at] = words, frequent.n.to_numpy(np.int64)
 
-    weights = np.zeros((ROWS + 1, CLASSES), np.float32)
+    table = min(max(LEAST_ROWS, 1 << (distinct // WORDS_PER_ROW).bit_length()), MOST_ROWS)
+    weights = np.zeros((table, CLASSES), np.float32)
     part = F.pmod(F.xxhash64(F.lit(3), "text"), F.lit(ROUNDS))
     for number in range(ROUNDS):
         weights = _train_round(documents.where(part == number), weights)
@@ -245,11 +257,11 @@ def score_texts(documents: DataFrame, model: LanguageModel, key: str = "doc_id")
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                tokens, texts = tokenize(block), block.stop - block.first
+                tokens, texts = tokenize(block, len(weights)), block.stop - block.first
                 at = (tokens.hashes >> _SLOT_BITS).astype(np.int64)
                 counts = np.where(slots[at] == tokens.hashes, known[at], -1)
                 found = counts >= 0
-                gain = class_scores(weights, tokens) / np.log(10) - inner[tokens.classes]
+                gain = group_scores(weights, tokens) / np.log(10) - inner[tokens.groups]
                 rare = np.concatenate([[0], np.cumsum(np.bincount(tokens.rows[~found], minlength=texts))])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key")[block.first : block.stop], pa.array(np.bincount(tokens.rows, minlength=texts)),
