@@ -27,7 +27,7 @@ from wattlane.llm.words import LOWER, Block, find_words, mix, span_hashes, text_
 
 CLASSES = 32
 #: Rows of the feature table: one for every ``WORDS_PER_ROW`` distinct words, rounded to a power of two between these.
-LEAST_ROWS, MOST_ROWS, WORDS_PER_ROW = 1 << 16, 1 << 20, 1 << 4
+LEAST_ROWS, MOST_ROWS, WORDS_PER_ROW = 1 << 16, 1 << 19, 1 << 5
 ROWS_PER_BLOCK = 1 << 6
 ROUNDS = 2
 BATCH, SCORED_AT_ONCE = 1 << 13, 1 << 11
@@ -160,9 +160,9 @@ def _train_round(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
         for a in range(0, len(weights), ROWS_PER_BLOCK):
             part = slice(a, a + ROWS_PER_BLOCK)
             if (seen := trainer.seen[part]).any():
-                change = (trainer.weights[part] - weights[part]) * seen[:, None]
+                change = trainer.weights[part] - weights[part]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([a]), pa.array([change.astype(np.float32).tobytes()]), pa.array([seen.tobytes()])],
+                    [pa.array([a]), pa.array([change.astype(np.float16).tobytes()]), pa.array([seen.tobytes()])],
                     ["block", "change", "seen"],
                 )
 
@@ -170,7 +170,8 @@ def _train_round(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
         sums: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for block, change, seen in zip(*(column.to_pylist() for column in batch.columns)):
-                both = np.frombuffer(change, np.float32).reshape(-1, width).astype(np.float64), np.frombuffer(seen, np.int64)
+                often = np.frombuffer(seen, np.int64)
+                both = np.frombuffer(change, np.float16).reshape(-1, width) * often[:, None].astype(np.float64), often
                 if block in sums:
                     for total, part in zip(sums[block], both):
                         total += part
