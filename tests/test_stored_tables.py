@@ -2,10 +2,13 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from wattlane import schemas
 from wattlane.plans import ingest, registry, store
 from wattlane.sources import feeds
+from wattlane.sources import store as sink
 
 
 def _values(rows, value, key=("country_code", "period_start")):
@@ -43,6 +46,27 @@ def test_merging_again_changes_nothing(spark, sf_small, tmp_path):
     assert logged.select("run_id").distinct().count() == feeds.read_load(spark, sf_small).select("run_id").distinct().count()
 
 
+def test_runs_merged_again_or_out_of_order_change_nothing(spark, sf_small, tmp_path):
+    landed = ingest.landed_feeds(spark, sf_small)
+    runs = [r[0] for r in landed["prices"].select("run_id").distinct().orderBy("run_id").collect()]
+    whole, mixed = str(tmp_path / "whole"), str(tmp_path / "mixed")
+    ingest.ingest_prices(spark, sf_small, whole)
+    before = _values(ingest.read_raw(spark, whole, "prices"), "price_eur_mwh")
+    assert ingest.merge_run(spark, {**landed, "load": landed["load"].limit(0), "generation": landed["generation"].limit(0)},
+                            runs[0], whole).where("table_name = 'prices'").count() == 0
+    for run in (runs[-1], *runs[:-1]):
+        ingest.merge_run(spark, {name: rows.where("country_code = 'FR'") for name, rows in landed.items()}, run, mixed)
+    assert _values(ingest.read_raw(spark, whole, "prices"), "price_eur_mwh") == before
+    assert _values(ingest.read_raw(spark, mixed, "prices"), "price_eur_mwh") == {k: v for k, v in before.items() if k[0] == "FR"}
+
+
+def test_a_null_key_is_refused(spark, tmp_path):
+    feed = spark.createDataFrame([(1, 1, 1, None, "2023-01-01", 5.0)], "delivery_id long, row_no int, run_id long, country_code string, "
+                                 "period_start string, price_eur_mwh double").withColumn("period_start", F.col("period_start").cast("timestamp"))
+    with pytest.raises(Exception, match="country_code must not be null"):
+        sink.merge_table(spark, str(tmp_path / "t"), sink.conform(ingest.raw_prices(feed), schemas.RAW_PRICES), schemas.KEY, ingest.LATER_RUN)
+
+
 def test_feature_matrix_is_written_with_its_splits(spark, sf_small, tmp_path):
     root = str(tmp_path / "matrix")
     full = store.feature_matrix(spark, sf_small, root)

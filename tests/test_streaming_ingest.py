@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, frames_equal
+from wattlane import schemas
 from wattlane.sources import feeds
 from wattlane.streaming import ingest, ingest_sql
 
@@ -17,6 +18,13 @@ def test_three_feeds_stream_equals_batch(spark, sf_small):
                         ["table_name", "country_code", "period_start", "fuel_type"]) == []
 
 
+def test_feeds_without_rows_give_empty_tables(spark, tmp_path):
+    for feed, schema in schemas.FEED_SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"{feed}.parquet"))
+    assert ingest.ingest_feeds_stream(spark, str(tmp_path / "in"), str(tmp_path / "a")).count() == 0
+    assert ingest.hourly_prices_stream(spark, str(tmp_path / "in"), str(tmp_path / "b")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def chunked_source(spark, data_root):
     """The odd price feed cut into four files by delivery, in arrival order."""

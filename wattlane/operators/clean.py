@@ -84,8 +84,8 @@ def clean_load(load_feed: DataFrame) -> DataFrame:
 
 
 def newest_run_wins(cleaned: DataFrame, value: str) -> DataFrame:
-    """Merge runs in order where a later run's value replaces an earlier one."""
-    return cleaned.groupBy(*KEY).agg(F.max_by(value, "run_id").alias(value))
+    """Merge runs in order where a later run's value replaces an earlier one; keeps the ``run_id`` it is from."""
+    return cleaned.groupBy(*KEY).agg(F.max_by(value, "run_id").alias(value), F.max("run_id").alias("run_id"))
 
 
 def first_run_wins(cleaned: DataFrame, value: str, order: str = "run_id") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from wattlane import schemas
 from wattlane.operators import clean, generation
-from wattlane.session import fresh_folder, path_exists
+from wattlane.session import fresh_folder, is_complete
 from wattlane.sources import chunks, feeds, store
 
 KEY = schemas.KEY
@@ -27,7 +27,7 @@ KEY = schemas.KEY
 
 # ------------------------------------------------------------ operators
 def raw_prices(price_feed: DataFrame) -> DataFrame:
-    """Raw price table: per key, the price of the newest run that kept it."""
+    """Raw price table: per key, the price of the newest run that kept it, and that run's ``run_id``."""
     return clean.newest_run_wins(clean.clean_prices(price_feed), "price_eur_mwh")
 
 
@@ -129,11 +129,14 @@ class RawTable:
     schema: T.StructType
     key: list[str]
     value: str
-    newest_wins: bool = False
+    replaces: str = "false"
 
 
+#: A stored price gives way only to one of the same or a later run, so runs may be merged again or out of order.
+LATER_RUN = "new.run_id >= old.run_id"
+
 RAW = {
-    "prices": RawTable(feeds.read_prices, raw_prices, _price_counts, schemas.RAW_PRICES, KEY, "price_eur_mwh", True),
+    "prices": RawTable(feeds.read_prices, raw_prices, _price_counts, schemas.RAW_PRICES, KEY, "price_eur_mwh", LATER_RUN),
     "load": RawTable(feeds.read_load, raw_load, _load_counts, schemas.RAW_LOAD, KEY, "load_mw"),
     "generation": RawTable(feeds.read_generation, raw_generation, _generation_counts, schemas.RAW_GENERATION,
                            generation.GEN_KEY, "gen_mw"),
@@ -159,7 +162,8 @@ def generation_by_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
 def _merge(spark: SparkSession, feed: DataFrame, table: str, folder: str) -> DataFrame:
     """Merge feed rows into the raw table below ``folder``; returns the changed keys with old and new values."""
     spec = RAW[table]
-    return store.merge_table(spark, f"{folder}/{table}", spec.build(feed), spec.key, spec.newest_wins)
+    rows = store.conform(spec.build(feed), spec.schema)
+    return store.merge_table(spark, f"{folder}/{table}", rows, spec.key, spec.replaces)
 
 
 def _record(counted: DataFrame, folder: str) -> None:
@@ -173,7 +177,13 @@ def _ingest(spark: SparkSession, source_dir: str, table: str, folder: str | None
     feed = spec.read(spark, source_dir)
     _merge(spark, feed, table, folder)
     _record(spec.count(feed), folder)
-    return spark.read.schema(spec.schema).parquet(f"{folder}/{table}").select(*spec.schema.names)
+    return read_raw(spark, folder, table)
+
+
+def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stored raw table, by its declared columns."""
+    schema = RAW[table].schema
+    return spark.read.schema(schema).parquet(f"{folder}/{table}").select(*[c for c in schema.names if c != "run_id"])
 
 
 def ingest_prices(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
@@ -191,22 +201,29 @@ def ingest_generation(spark: SparkSession, source_dir: str, folder: str | None =
     return _ingest(spark, source_dir, "generation", folder)
 
 
-def ingest_run(spark: SparkSession, source_dir: str, run: int | None = None, folder: str | None = None) -> DataFrame:
-    """Merge one ingest run, by default the newest, into the raw tables and report every key it added or changed.
+def landed_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The feed rows of every raw table."""
+    return {name: spec.read(spark, source_dir) for name, spec in RAW.items()}
 
-    A table that ``folder`` (default: a new one) lacks is first built from the earlier runs. Only prices are ever
-    updated; merging the same run again reports nothing.
-    """
-    folder = folder or fresh_folder(spark, source_dir, "raw")
-    landed = {name: spec.read(spark, source_dir) for name, spec in RAW.items()}
-    if run is None:
-        newest = [rows.agg(F.max("run_id")).first()[0] for rows in landed.values()]
-        run = max((n for n in newest if n is not None), default=0)
+
+def newest_run(landed: dict[str, DataFrame]) -> int:
+    """The largest run of the feeds, 0 without rows."""
+    newest = [rows.agg(F.max("run_id")).first()[0] for rows in landed.values()]
+    return max((n for n in newest if n is not None), default=0)
+
+
+def build_missing(spark: SparkSession, landed: dict[str, DataFrame], run: int, folder: str) -> None:
+    """Build each raw table that ``folder`` lacks from the runs before ``run``."""
+    for name, rows in landed.items():
+        if not is_complete(spark, f"{folder}/{name}"):
+            _merge(spark, rows.where(F.col("run_id") < run), name, folder)
+
+
+def merge_run(spark: SparkSession, landed: dict[str, DataFrame], run: int, folder: str) -> DataFrame:
+    """Merge one run into the raw tables below ``folder``, log its counts and return every key it added or changed."""
     changes = []
     for name, spec in RAW.items():
         rows = landed[name]
-        if not path_exists(spark, f"{folder}/{name}"):
-            _merge(spark, rows.where(F.col("run_id") < run), name, folder)
         changed = _merge(spark, rows.where(F.col("run_id") == run), name, folder)
         _record(spec.count(rows.where(F.col("run_id") <= run)).where(F.col("run_id") == run), folder)
         fuel = F.col("fuel_type") if "fuel_type" in spec.key else F.lit(None).cast("string")
@@ -218,6 +235,19 @@ def ingest_run(spark: SparkSession, source_dir: str, run: int | None = None, fol
     return reduce(DataFrame.unionByName, changes)
 
 
+def ingest_run(spark: SparkSession, source_dir: str, run: int | None = None, folder: str | None = None) -> DataFrame:
+    """Merge one ingest run, by default the newest, into the raw tables and report every key it added or changed.
+
+    A table that ``folder`` (default: a new one) lacks is first built from the earlier runs. Only prices are ever
+    updated; merging the same run again reports nothing.
+    """
+    folder = folder or fresh_folder(spark, source_dir, "raw")
+    landed = landed_feeds(spark, source_dir)
+    run = newest_run(landed) if run is None else run
+    build_missing(spark, landed, run, folder)
+    return merge_run(spark, landed, run, folder)
+
+
 def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest bookkeeping per feed, run and zone."""
     return counts(

@@ -132,11 +132,10 @@ def raw_union(spark: SparkSession, root: str) -> DataFrame:
     """The three raw tables as one long table ``(table_name, country_code, period_start, fuel_type, value)``."""
     parts = []
     for spec in SPECS.values():
-        path = f"{root}/raw/{spec.table}"
-        if not path_exists(spark, path):
-            continue
-        df = spark.read.parquet(path)
-        value = {"prices": "price_eur_mwh", "load": "load_mw", "generation": "gen_mw"}[spec.table]
+        table = batch_ingest.RAW[spec.table]
+        path, value = f"{root}/raw/{spec.table}", table.value
+        # A feed without rows has stored nothing.
+        df = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], table.schema)
         fuel = F.col("fuel_type") if "fuel_type" in df.columns else F.lit(None).cast("string")
         parts.append(df.select(F.lit(spec.table).alias("table_name"), "country_code", "period_start",
                                fuel.alias("fuel_type"), F.col(value).cast("double").alias("value")))
@@ -160,4 +159,6 @@ def hourly_prices_stream(spark: SparkSession, source_dir: str, root: str | None
     root = root or fresh_folder(spark, source_dir, "streams")
     job = FeedIngest(spark, root, SPECS["price_feed"], hourly=True)
     job.run(source_dir, max_files)
+    if not path_exists(spark, job.hourly_table):  # no price has arrived
+        return spark.createDataFrame([], "country_code string, period_start timestamp, price_eur_mwh double, readings bigint")
     return spark.read.parquet(job.hourly_table).select("country_code", "period_start", "price_eur_mwh", "readings")
