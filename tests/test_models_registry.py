@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, frames_equal
+from wattlane import schemas
 from wattlane.operators import metrics, models
+from wattlane.operators.registry import run_history as history_of
 from wattlane.plans import models_sql, registry, scoring, scoring_sql, training
 
 SQL_KEYS = {
@@ -126,10 +128,51 @@ def test_train_and_promote_and_batch_score(spark, sf_small, trained):
     assert scored.select("model_source").distinct().collect()[0][0] in ("registry", "run")
 
 
+def test_two_trainings_add_four_runs_that_later_jobs_see(spark, sf_small, trained, tmp_path):
+    folder = str(tmp_path / "registry")
+    landed = registry.runs(spark, sf_small).count()
+    for _ in range(2):
+        training.train_and_promote(spark, sf_small, QUICK, folder)
+    history = registry.run_history(spark, sf_small, folder).where("experiment = 'day_ahead_price'")
+    ranks = [r["rank"] for r in history.orderBy("rank").collect()]
+    assert registry.read_log(spark, folder, "training_runs").count() == landed + 4 and ranks == list(range(1, len(ranks) + 1))
+    params = {r.params for r in registry.read_log(spark, folder, "training_runs").join(
+        registry.read_log(spark, folder, "saved_models"), "run_id").collect()}
+    assert {(p.n_estimators, p.early_stopping_rounds) for p in params} == {(12, 4)}
+    training.batch_score(spark, sf_small, folder=folder)
+    assert registry.read_log(spark, folder, "training_runs").count() == landed + 4
+    assert spark.read.parquet(f"{folder}/scoring_runs").count() == 1
+
+
+def test_scoring_without_a_model_fails_and_exports_name_their_columns(spark, sf_small, trained, tmp_path):
+    folder = registry.open_registry(spark, sf_small, str(tmp_path / "registry"))
+    with pytest.raises(LookupError):
+        training.batch_score(spark, sf_small, folder=folder)
+    scored = training.batch_score(spark, sf_small, str(tmp_path / "csv"), QUICK)
+    exported = spark.read.option("header", True).csv(str(tmp_path / "csv"))
+    assert exported.columns == ["country_code", "period_start", "prediction_eur_mwh"] and exported.count() == scored.count()
+    mean = training.stored_matrix(spark, sf_small).where("split = 'train'").agg(F.avg("label")).first()[0]
+    both = scored.join(training.stored_matrix(spark, sf_small).where("split = 'test'"), ["country_code", "period_start"])
+    errors = both.agg(F.avg((F.col("prediction_eur_mwh") - F.col("label")) ** 2), F.avg((F.lit(mean) - F.col("label")) ** 2)).first()
+    assert errors[0] < errors[1]
+
+
+def test_run_history_ranks_across_ranges(spark):
+    scores = [9.0, 7.0, None, 7.0, 1.0, 100.0, None, 3.5]
+    rows = spark.createDataFrame([(f"r{k}", "e", None, "FINISHED", None, None, None, (s, None, None, None, None), None)
+                                  for k, s in enumerate(scores)], schemas.TRAINING_RUNS)
+    got = {r.run_id: r["rank"] for r in history_of(rows, ranges=3).collect()}
+    order = sorted(range(len(scores)), key=lambda k: (scores[k] is None, scores[k] or 0, f"r{k}"))
+    assert got == {f"r{k}": rank for rank, k in enumerate(order, 1)}
+
+
 def test_a_changed_feed_gives_a_new_matrix(spark, sf_small, tmp_path):
-    shutil.copytree(sf_small, tmp_path / "in")
-    first = training.stored_matrix(spark, str(tmp_path / "in")).select("country_code").distinct().count()
-    feed = spark.read.parquet(f"{sf_small}/price_feed.parquet").where("country_code = 'FR'").toPandas()
+    (tmp_path / "in").mkdir()
+    for name in ("load_feed", "generation_feed"):
+        shutil.copyfile(f"{sf_small}/{name}.parquet", tmp_path / "in" / f"{name}.parquet")
+    feed = spark.read.parquet(f"{sf_small}/price_feed.parquet").toPandas()
     feed.to_parquet(tmp_path / "in" / "price_feed.parquet", coerce_timestamps="us")
+    first = training.stored_matrix(spark, str(tmp_path / "in")).select("country_code").distinct().count()
+    feed[feed.country_code == "FR"].to_parquet(tmp_path / "in" / "price_feed.parquet", coerce_timestamps="us")
     zones = [r[0] for r in training.stored_matrix(spark, str(tmp_path / "in")).select("country_code").distinct().collect()]
     assert first > 1 and zones == ["FR"]

@@ -26,11 +26,24 @@ def best_run(runs: DataFrame, metric: str = "metrics.test_rmse") -> DataFrame:
                          F.col(metric).alias("test_rmse"), "artifact_uri")
 
 
-def run_history(runs: DataFrame) -> DataFrame:
-    """Runs with flattened parameters and metrics, duration and rank by test RMSE."""
-    w = Window.partitionBy("experiment").orderBy(*best_first())
+def run_history(runs: DataFrame, ranges: int = 64) -> DataFrame:
+    """Runs with flattened parameters and metrics, duration and rank by test RMSE.
+
+    An experiment may hold most runs, so its metrics are cut into ``ranges`` and ranked range by range; the number of runs
+    in the better ranges is added.
+    """
+    metric = F.col("metrics.test_rmse")
+    span = runs.groupBy("experiment").agg(F.min(metric).alias("_low"), F.max(metric).alias("_high"))
+    place = F.when(F.col("_high") > F.col("_low"), F.floor((metric - F.col("_low")) / (F.col("_high") - F.col("_low")) * ranges)).otherwise(0)
+    dealt = runs.join(span, runs.experiment.eqNullSafe(span.experiment)).drop(span.experiment).withColumn(
+        "_range", F.when(metric.isNull(), ranges + 1).otherwise(place))
+    before = Window.partitionBy("experiment").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    better = dealt.groupBy("experiment", "_range").agg(F.count("*").alias("_n")).select(
+        F.col("experiment").alias("_e"), F.col("_range").alias("_r"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_better"))
+    dealt = dealt.join(better, F.col("experiment").eqNullSafe(F.col("_e")) & (F.col("_range") == F.col("_r")))
+    w = Window.partitionBy("experiment", "_range").orderBy(*best_first())
     duration = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6)
-    return runs.select(
+    return dealt.select(
         "run_id", "experiment", "run_name", "status", "started_at",
         duration.cast("double").alias("duration_s"),
         F.col("params.learning_rate").alias("learning_rate"),
@@ -38,7 +51,7 @@ def run_history(runs: DataFrame) -> DataFrame:
         F.col("metrics.test_mae").alias("test_mae"),
         F.col("metrics.test_r2").alias("test_r2"),
         F.col("metrics.test_mape").alias("test_mape"),
-        F.row_number().over(w).cast("int").alias("rank"),
+        (F.col("_better") + F.row_number().over(w)).cast("int").alias("rank"),
     )
 
 

@@ -104,10 +104,21 @@ MODEL_VERSIONS = T.StructType(
     ]
 )
 
+#: Runs whose fitted model is stored, and where.
+SAVED_MODELS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("path", T.StringType())])
+
+FORECAST_TARGETS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("target_start", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     **FEED_SCHEMAS,
     "bidding_zones": BIDDING_ZONES,
     "score_requests": SCORE_REQUESTS,
+    "forecast_targets": FORECAST_TARGETS,
     "training_runs": TRAINING_RUNS,
     "model_versions": MODEL_VERSIONS,
 }
