@@ -37,18 +37,26 @@ def history(
     including the row), ``price_mean_24h_past``, ``load_mean_7d_past`` (frames
     ending just before it), and ``_pos``/``_block`` for later numbering.
     """
+    numbered = _numbered(hourly, bucket_seconds, ["load_mw"])
+    return _windows(series.with_context(numbered, "_pos", CONTEXT_ROWS, block_rows)).where(~F.col("_context")).drop("_context")
+
+
+def _numbered(hourly: DataFrame, bucket_seconds: int, fill: list[str]) -> DataFrame:
+    """Rows numbered within their zone, with the last known load."""
     bucket = timecols.truncate_seconds(TIME, bucket_seconds)
-    numbered = series.position(hourly, [ZONE], TIME, bucket, fill=["load_mw"])
-    numbered = numbered.withColumns(
+    return series.position(hourly, [ZONE], TIME, bucket, fill=fill).withColumns(
         {
             "load_was_null": F.col("load_mw").isNull(),
             "load_filled": F.coalesce(F.col("load_mw_ffill"), F.lit(0.0)),
         }
     ).drop("load_mw_ffill")
-    ctx = series.with_context(numbered, "_pos", CONTEXT_ROWS, block_rows)
+
+
+def _windows(ctx: DataFrame) -> DataFrame:
+    """Lags and trailing means of numbered rows dealt into blocks with context."""
     w = Window.partitionBy(ZONE, "_block").orderBy("_pos")
     price = "price_eur_mwh"
-    out = ctx.withColumns(
+    return ctx.withColumns(
         {
             "lag_24h": F.lag(price, 24).over(w),
             "lag_168h": F.lag(price, 168).over(w),
@@ -58,7 +66,33 @@ def history(
             "load_mean_7d_past": series.trailing_mean("load_filled", 168, w, include_current=False),
         }
     )
-    return out.where(~F.col("_context")).drop("_context")
+
+
+def history_after(hourly: DataFrame, touched: DataFrame, block_rows: int = BLOCK_ROWS,
+                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The :func:`history` rows that a change of the hours ``touched`` (zone and time) can have altered.
+
+    A row depends on the ``CONTEXT_ROWS`` rows before it, and each of those on the hour that its filled load comes from,
+    however far back. Lags and means are computed only in blocks that hold such a row.
+    """
+    known = hourly.withColumn("_load_at", F.when(F.col("load_mw").isNotNull(), F.col(TIME)))
+    numbered = _numbered(known, bucket_seconds, ["load_mw", "_load_at"])
+    for flag, at in (("_here", TIME), ("_filled", "_load_at_ffill")):
+        marks = touched.select(ZONE, F.col(TIME).alias(at), F.lit(True).alias(flag)).distinct()
+        numbered = numbered.join(marks, [ZONE, at], "left")
+    numbered = numbered.withColumn("_altered", F.coalesce("_here", "_filled", F.lit(False)))
+    reach = F.array(*[F.floor((F.col("_pos") + ahead) / block_rows) for ahead in (0, CONTEXT_ROWS)])
+    blocks = numbered.where("_altered").select(ZONE, F.explode(reach).alias("_block")).distinct()
+    ctx = series.with_context(numbered, "_pos", CONTEXT_ROWS, block_rows).join(blocks, [ZONE, "_block"], "left_semi")
+    near = Window.partitionBy(ZONE, "_block").orderBy("_pos").rowsBetween(-CONTEXT_ROWS, 0)
+    return _windows(ctx).withColumn("_altered", F.max("_altered").over(near)).where(F.col("_altered") & ~F.col("_context"))
+
+
+def assign_splits(matrix: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Matrix rows with the chronological ``split`` that their position in their zone gives them now."""
+    bucket = timecols.truncate_seconds(TIME, bucket_seconds)
+    numbered = series.position(matrix, [ZONE], TIME, bucket, pos="_mpos", count="_mn")
+    return numbered.select(*schemas.MATRIX_COLUMNS, split_column("_mpos", "_mn").alias("split"))
 
 
 def matrix_columns() -> list[Column]:

@@ -180,10 +180,13 @@ def _ingest(spark: SparkSession, source_dir: str, table: str, folder: str | None
     return read_raw(spark, folder, table)
 
 
-def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stored raw table, by its declared columns."""
+def read_raw(spark: SparkSession, folder: str, table: str, months: list | None = None) -> DataFrame:
+    """A stored raw table, by its declared columns; all of it, or the partitions of some months."""
     schema = RAW[table].schema
-    return spark.read.schema(schema).parquet(f"{folder}/{table}").select(*[c for c in schema.names if c != "run_id"])
+    rows = spark.read.schema(schema).parquet(f"{folder}/{table}")
+    if months is not None:
+        rows = rows.where(F.col(store.MONTH).isin(months))
+    return rows.select(*[c for c in schema.names if c != "run_id"])
 
 
 def ingest_prices(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:

@@ -216,6 +216,9 @@ MATRIX = T.StructType(
     + [T.StructField("es_price_cap_flag", T.ByteType())]
 )
 
+#: Hourly market rows: prices, load and the nine fuels.
+HOURLY = T.StructType(MATRIX.fields[: 4 + len(FUELS)])
+
 # Columns the split audits expect, with their stored types.
 EXPECTED_TYPES = [
     ("period_start", "timestamp"),
