@@ -1,4 +1,4 @@
-"""Audit jobs over the stored matrix agree with reference SQL; planted defects are caught."""
+"""Audit jobs over the stored matrix agree with reference SQL; see test_audit_defects for planted defects."""
 
 import os
 

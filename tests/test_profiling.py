@@ -58,7 +58,7 @@ def test_approx_quantiles_rank_error(spark, source):
     exact = {(t, z): (n, lo, hi) for t, z, n, lo, _, _, _, hi in
              con.execute(profiling_sql.APPROX_QUANTILES_EXACT_SQL).fetchall()}
     assert {(r.table_name, r.country_code) for r in got} == set(exact)
-    for r in got[:12]:
+    for r in got:
         n, lo, hi = exact[(r.table_name, r.country_code)]
         assert (r["count"], r["min"], r["max"]) == (n, lo, hi)
         value = profiling_sql.VALUE[r.table_name]
