@@ -120,3 +120,8 @@ def split_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of missing hours in each zone's hourly price series."""
     return features.hourly_gaps(hourly_market(spark, source_dir))
+
+
+def daily_market_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prices per zone and local delivery day."""
+    return market.daily_report(hourly_market(spark, source_dir), feeds.read_table(spark, source_dir, "bidding_zones"))
