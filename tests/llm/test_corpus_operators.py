@@ -155,3 +155,31 @@ def test_lists_apply_as_of_the_fetch_time(spark):
     found = url_filters.filter_captures(captures, changes).collect()
     assert sorted(r.page_id for r in found if r.blocked) == [2, 2, 3, 5] and len(found) == 10
     assert {r.blocked_since for r in found if r.page_id == 3} == {day(2)}
+    assert url_filters.filter_captures(captures.where("false"), changes).count() == 0
+    assert url_filters.filter_captures(captures, changes.where("false")).where("blocked").count() == 0
+
+
+def test_lists_equal_a_search_through_all_changes(spark):
+    """Random changes of hosts, parent domains, folders and a top-level domain; input columns may have taken names."""
+    chance = random.Random(12)
+    entries = ["a.org", "b.a.org", "c.net", "c.net/x", "net", "d.io"]
+    changes = [(chance.choice(entries), chance.choice(["add", "remove"]), datetime(2024, 1, chance.randint(1, 28))) for _ in range(40)]
+    captures = [(k, f"http://{chance.choice(['a.org', 'b.a.org', 'z.b.a.org', 'c.net', 'w.c.net', 'd.io', 'e.io'])}/{chance.choice(['', 'x/1', 'y/1'])}",
+                 datetime(2024, 1, chance.randint(1, 28)), "own", "own") for k in range(300)]
+    found = url_filters.filter_captures(
+        spark.createDataFrame(captures, "page_id int, url string, fetched_at timestamp, blocked string, entry string"),
+        spark.createDataFrame(changes, "entry string, action string, changed_at timestamp"),
+    ).collect()
+
+    def covers(entry, url):
+        host, folder = url[7:].split("/", 1)
+        return f"{host}/{folder}".startswith(entry + "/") if "/" in entry else host == entry or host.endswith("." + entry)
+
+    def listed(entry, at):
+        past = [(when, action) for e, action, when in changes if e == entry and when <= at]
+        return bool(past) and max(past)[1] == "add"
+
+    for row in found:
+        active = sorted((-len(e), e) for e in entries if covers(e, row.url) and listed(e, row.fetched_at))
+        assert (row.blocked, row.blocked_by) == (bool(active), active[0][1] if active else None) and row.entry == "own"
+    assert len(found) == 300 and 0 < sum(r.blocked for r in found) < 300

@@ -23,7 +23,7 @@ TRIGRAM_SLOTS = 1 << 15
 TRAINING_DOCUMENTS = 20_000
 SWITCH_PENALTY = 8.0
 
-#: First bytes of UTF-8 characters by script: Latin, Greek, Cyrillic, Hebrew and Arabic, Indic and other, East Asian.
+#: First bytes of UTF-8 letters by script: Latin, Greek, Cyrillic, Hebrew and Arabic, Indic and other, East Asian.
 SCRIPTS = ((0x41, 0xC9), (0xCD, 0xCF), (0xD0, 0xD4), (0xD6, 0xDD), (0xE0, 0xE2), (0xE3, 0xED))
 _SCRIPT = np.full(256, -1)
 for _number, (_first, _last) in enumerate(SCRIPTS):
@@ -31,7 +31,6 @@ for _number, (_first, _last) in enumerate(SCRIPTS):
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES >= 65) & (_BYTES <= 90)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
 _SCRIPT[~_LETTER | ((_BYTES >= 128) & (_BYTES < 0xC3))] = -1
-_PLAIN = np.where(_LETTER, LOWER, 32).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -43,9 +42,24 @@ class LanguageModel:
     written: np.ndarray
 
 
-def trigram_slots(data: np.ndarray) -> np.ndarray:
+def letters_only(data: np.ndarray) -> np.ndarray:
+    """The UTF-8 bytes with A-Z in lower case and a space for every byte that belongs to no letter.
+
+    Beyond ASCII these are the blocks of quotes, dashes, symbols and ideographic marks: U+0080 to U+00BF, U+2000 to
+    U+2BFF and U+3000 to U+303F.
+    """
+    plain = np.where(_LETTER, LOWER, 32).astype(np.uint8)[data]
+    after = np.append(data[1:], np.uint8(0))
+    for marks, size in ((data == 0xC2, 2), ((data == 0xE2) & (after < 0xB0), 3), ((data == 0xE3) & (after == 0x80), 3)):
+        at = np.flatnonzero(marks)
+        for k in range(size):
+            plain[at + k] = 32
+    return plain
+
+
+def trigram_slots(letters: np.ndarray) -> np.ndarray:
     """The slot of the trigram that ends at each byte; anything but letters is one boundary mark."""
-    plain = _PLAIN[data].astype(np.uint32)
+    plain = letters.astype(np.uint32)
     one, two = np.full_like(plain, 32), np.full_like(plain, 32)
     one[1:], two[2:] = plain[:-1], plain[:-2]
     two[one == 32] = 32
@@ -65,7 +79,8 @@ def fit_languages(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Lang
         for batch in batches:
             languages = batch.column("lang").to_pylist()
             for block in text_blocks(batch.column("text")):
-                slots, scripts = trigram_slots(block.data), _SCRIPT[block.data]
+                letters = letters_only(block.data)
+                slots, scripts = trigram_slots(letters), _SCRIPT[letters]
                 for language, a, b in zip(languages[block.first : block.stop], block.offsets, block.offsets[1:]):
                     found = np.bincount(slots[a:b], minlength=TRIGRAM_SLOTS + len(SCRIPTS))
                     found[0] = 0
@@ -90,10 +105,11 @@ def fit_languages(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Lang
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The language of each word on the path with the highest total score, less ``penalty`` per switch."""
     main = int(scores.sum(0).argmax())
-    ahead = np.cumsum(scores - scores[:, main : main + 1], 0)
-    lowest = np.minimum(np.minimum.accumulate(ahead, 0), 0)
-    if (ahead - lowest).max() <= penalty:
-        # No stretch of words gains more from another language than a single switch costs.
+    if scores.shape[1] == 1:
+        return np.full(len(scores), main)
+    ahead = np.cumsum(np.delete(scores, main, 1).max(1) - scores[:, main])
+    if (ahead - np.minimum(np.minimum.accumulate(ahead), 0)).max() <= penalty:
+        # No stretch of words gains more from all other languages together than a single switch costs.
         return np.full(len(scores), main)
     languages = range(scores.shape[1])
     total, came = scores[0].tolist(), []
@@ -110,20 +126,22 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 def word_scores(block: Block, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Text number and scores of every word that has letters."""
-    words = find_words(block)
-    sums = np.zeros((len(block.data) + 1, len(model.languages)))
-    np.cumsum(model.scores[trigram_slots(block.data)], 0, out=sums[1:])
-    letters = np.concatenate([[0], np.cumsum(_LETTER[block.data])])
-    spelled = letters[words.ends] > letters[words.starts]
+    words, letters = find_words(block), letters_only(block.data)
+    sums = np.zeros(len(letters) + 1)
+    np.cumsum(letters != 32, out=sums[1:])
+    spelled = sums[words.ends] > sums[words.starts]
     starts, ends = words.starts[spelled], words.ends[spelled]
-    scores = sums[ends] - sums[starts]
+    scores, slots = np.empty((len(starts), len(model.languages))), trigram_slots(letters)
+    for k in range(len(model.languages)):
+        np.cumsum(model.scores[:, k][slots], out=sums[1:])
+        scores[:, k] = sums[ends] - sums[starts]
     # The first letter with a script decides which languages a word may have; a script new to all rules out none.
     script = np.full(len(starts), -1)
-    marked = np.flatnonzero(_SCRIPT[block.data] >= 0)
+    marked = np.flatnonzero(_SCRIPT[letters] >= 0)
     if len(marked) and len(starts):
         at = np.minimum(np.searchsorted(marked, starts), len(marked) - 1)
         inside = (marked[at] >= starts) & (marked[at] < ends)
-        script[inside] = _SCRIPT[block.data[marked[at][inside]]]
+        script[inside] = _SCRIPT[letters[marked[at][inside]]]
     allowed = np.vstack([model.written, np.ones(len(model.languages), bool)])[script]
     allowed[~allowed.any(1)] = True
     return words.rows[spelled], np.where(allowed, scores, scores.min(1, keepdims=True) - 20)
@@ -135,7 +153,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "d
 
     ``lang_pred`` is the language of most words (the first of several in order of name), ``score`` its share of the
     words with letters, and ``spans`` lists the stretches as language:words. Texts that are null or without a letter get
-    ``und``, score 0 and no spans, as does every text if the model knows no language. Other columns are ignored.
+    ``und``, score 0 and no spans, as does every text if the model knows no language. A text whose only letters are signs
+    like ℂ or ª, which tell nothing, gets the first language with score 0. Other columns are ignored.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +166,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, key: str = "d
                 bounds = np.searchsorted(rows, np.arange(texts + 1))
                 for k, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
                     text = block.data[block.offsets[k] : block.offsets[k + 1]]
-                    if a == b or not (_LETTER[text] & (text < 128)).any() and not any(map(str.isalpha, text.tobytes().decode())):
-                        found.append((UNKNOWN, 0.0, ""))
+                    spelled = (_LETTER[text] & (text < 128)).any() or any(map(str.isalpha, text.tobytes().decode()))
+                    if a == b or not spelled:
+                        found.append((model.languages[0] if spelled and model.languages else UNKNOWN, 0.0, ""))
                         continue
                     path = best_path(scores[a:b], penalty)
                     share = np.bincount(path, minlength=len(model.languages)) / (b - a)

@@ -78,12 +78,14 @@ class NoticeFinder:
                     begin = place - offset - edits
                     windows.append((max(begin, 0), begin + len(text) + 2 * edits))
                     place = normal.find(seed, place + 1)
-            free = 0
-            for begin, end in _joined(windows):
-                while match := pattern.search(normal, max(begin, free), end):
-                    free = match.end()
+            # The closest match of a window comes first; others may stand before and after it.
+            unread = _joined(windows)
+            while unread:
+                begin, end = unread.pop()
+                if end - begin >= len(text) - edits and (match := pattern.search(normal, begin, end)):
                     wrong = sum(match.fuzzy_counts)
-                    found.append(Match(match.start(), free, label, wrong, 1 - wrong / len(text)))
+                    found.append(Match(match.start(), match.end(), label, wrong, 1 - wrong / len(text)))
+                    unread += [(begin, match.start()), (match.end(), end)]
         return sorted(found)
 
 

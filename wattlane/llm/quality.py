@@ -3,9 +3,11 @@
 Every language gets two reference histograms, summed over all documents marked
 with it: one of character classes, one of the most common function words. A
 document is compared with them by Jensen-Shannon distance (0: same distribution,
-1: nothing in common) and takes the nearest language, so a wrong language mark
-does no harm. A histogram of few words says little, so short documents are judged
-by plain rules only: too few words, or too many words in repeated passages.
+1: nothing in common) and passes if one language is near in both, so a wrong
+language mark does no harm. The limit for words comes from the language itself: it
+lies just below the distance of a text without any of its common words. A histogram
+of few words says little, so short documents are judged by plain rules only: too few
+words, or too many words in repeated passages.
 """
 
 from __future__ import annotations
@@ -35,13 +37,19 @@ WINDOW = 8
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the rules. Distances are judged from ``min_words_for_distance`` words on."""
+    """Limits of the rules. Either distance is judged from so many words on.
+
+    ``max_word_distance`` is a share of the distance that a text without any common word has. A language with
+    hardly any listed words, where that distance is below ``least_word_distance``, is judged by characters only.
+    """
 
     min_words: int = 20
     max_repeated_percent: int = 30
-    min_words_for_distance: int = 40
+    min_words_for_characters: int = 40
+    min_words_for_common_words: int = 80
     max_character_distance: float = 0.14
-    max_word_distance: float = 0.50
+    max_word_distance: float = 0.9
+    least_word_distance: float = 0.2
 
 
 def _character_class() -> np.ndarray:
@@ -197,6 +205,11 @@ class _Judge:
     def __init__(self, rules: QualityRules, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
         self.rules = rules
         self.known = [np.array([r[k] for r in references.values()]) for k in (0, 1)]
+        if references:
+            without = np.zeros((1, self.known[1].shape[1]))
+            without[0, -1] = 1
+            bare = shannon_distance(without, self.known[1])[0]
+            self.word_limits = np.where(bare >= rules.least_word_distance, rules.max_word_distance * bare, np.inf)
 
     def report(self, block: Block) -> list[pa.Array]:
         """The columns of REPORT for the texts of one block."""
@@ -206,12 +219,15 @@ class _Judge:
         n_words = np.bincount(words.rows, minlength=texts)
         repeats = repeated_words(span_hashes(data, words.starts, words.ends), words.rows, texts)
         failed = (n_words < rules.min_words) | (100 * repeats > rules.max_repeated_percent * n_words)
-        compared = (n_words >= rules.min_words_for_distance) & (len(self.known[0]) > 0)
-        distances = np.zeros((2, texts))
+        compared = (n_words >= rules.min_words_for_characters) & (len(self.known[0]) > 0)
+        distances, far = np.zeros((2, texts)), np.zeros(texts, bool)
         if compared.any():
-            for k, own in enumerate(histograms(data, offsets, words)):
-                distances[k, compared] = shannon_distance(own[compared], self.known[k]).min(1)
-        far = (distances[0] > rules.max_character_distance) | (distances[1] > rules.max_word_distance)
+            both = [shannon_distance(own[compared], known) for own, known in zip(histograms(data, offsets, words), self.known)]
+            enough = n_words[compared, None] >= rules.min_words_for_common_words
+            excess = np.maximum(both[0] / rules.max_character_distance, np.where(enough, both[1] / self.word_limits, 0))
+            nearest = excess.argmin(1)[:, None]
+            distances[:, compared] = [np.take_along_axis(d, nearest, 1)[:, 0] for d in both]
+            far[compared] = excess.min(1) > 1
         return [
             pa.array(n_words), pa.array(per_text(WORD_BYTE[data] & FIRST_BYTE[data], offsets)),
             pa.array(per_text(_SYMBOL[data], offsets)), pa.array(duplicate_lines(data, offsets)),
@@ -225,7 +241,8 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", rules: QualityRul
     """Judge every document by its whole text: one row per input row with ``key`` and the measures of REPORT.
 
     ``base_failed`` says that a plain rule rejects the document, ``kept`` that no rule does. A null text has no
-    words and fails. Distances are null where nothing was compared: for short documents, or without references.
+    words and fails. Distances are those to the language that fits best in both; they are null where nothing was
+    compared: for short documents, or without references.
     Repeated rows are judged alike; other columns are ignored.
     """
     references = language_references(documents) if references is None else references

@@ -5,9 +5,9 @@ So every fingerprint stands for all its variants within half the radius, and fin
 linked. Fingerprints that share one variant are all within the radius of each other, so linking them in a chain is
 enough and a group of copies never expands into all its pairs.
 
-A variant's bucket is a linear hash: the XOR of one code per set bit. The code of the flipped bits alone therefore
-tells which variants of a fingerprint fall into which bucket, and the shuffle carries each fingerprint once per bucket,
-not once per variant; the receiving task makes the variants of its bucket. Similar fingerprints spread over all buckets.
+A variant's bucket holds one parity for each group of its bits. Which groups the flipped bits belong to therefore tells
+which variants of a fingerprint fall into which bucket. With two flips at most two parities change, so the shuffle carries
+a fingerprint to few buckets (22 of 64, 154 of 131,072) and the receiving task makes the variants of its bucket.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from wattlane.llm.components import connected_components
 
 SEED = 42
 #: A task holds at most about so many variants at once.
-VARIANTS_PER_BUCKET = 1 << 24
-_CODES = np.random.default_rng(7).integers(0, 1 << 62, 64, dtype=np.uint64)
+VARIANTS_PER_BUCKET = 1 << 23
+#: The fingerprints of one group of near copies are named in so many parts.
+PARTS_PER_GROUP = 32
 
 
 def fingerprint(text: bytes, shingle: int = 4) -> int:
@@ -61,10 +62,10 @@ def fingerprints(documents: DataFrame, key: str = "doc_id", shingle: int = 4) ->
 
 
 def _code(values: np.ndarray, bits: int) -> np.ndarray:
-    """The linear hash of each value: bit j is the parity of the value's bits that have code bit j."""
+    """The bucket of each value: bit j is the parity of every ``bits``-th bit of the value, from bit j on."""
     found = np.zeros(len(values), np.int64)
     for j in range(bits):
-        mask = np.bitwise_or.reduce(np.where(_CODES >> np.uint64(j) & np.uint64(1), np.uint64(1) << np.arange(64, dtype=np.uint64), 0))
+        mask = np.uint64(sum(1 << k for k in range(j, 64, bits)))
         found |= (np.bitwise_count(values & mask) & 1).astype(np.int64) << j
     return found
 
@@ -150,10 +151,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle: int = 4,
     roots = connected_components(link_fingerprints(prints, max_distance))
     smallest = prints.groupBy("fingerprint").agg(F.min(key).alias("low"))
     rooted = smallest.join(roots, smallest.fingerprint == roots.node, "left").select(
-        "fingerprint", "low", F.coalesce("component", "fingerprint").alias("root")
+        "fingerprint", "low", F.coalesce("component", "fingerprint").alias("root"), F.col("node").isNotNull().alias("linked"),
+        F.pmod("fingerprint", F.lit(PARTS_PER_GROUP)).cast("int").alias("part"),
     )
-    groups = rooted.groupBy("root").agg(F.min("low").alias("component"))
-    named = rooted.join(groups, "root").select("fingerprint", "component")
+    groups = rooted.where("linked").groupBy("root").agg(F.min("low").alias("component"))
+    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS_PER_GROUP - 1))))
+    named = rooted.join(groups, ["root", "part"], "left").select("fingerprint", F.coalesce("component", "low").alias("component"))
     return prints.join(named, "fingerprint").select(key, "fingerprint", "component")
 
 

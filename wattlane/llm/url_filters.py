@@ -2,8 +2,8 @@
 
 A block list changes over time. Its dated changes become validity intervals, and every capture is joined as of its fetch
 time: an entry counts if its interval holds that time. An entry is a host, which covers its subdomains, or a host and its
-first folder (``example.org/ads``). The join key is the entry together with a calendar month that the interval touches, so
-the captures of one large host spread over the months in which they were fetched.
+first folder (``example.org/ads``). Captures of one entry are dealt into parts by their address, and the list, which is
+short beside them, is repeated for every part: so neither a large host nor a top-level domain meets in one task.
 """
 
 from __future__ import annotations
@@ -11,6 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PARTS = 16
+TOP_LEVEL_PARTS = 256
+
+
+def _parts(entry: str) -> Column:
+    """How many parts the captures of an entry are dealt into; more if it is a whole top-level domain."""
+    return F.when(F.contains(F.col(entry), F.lit(".")), PARTS).otherwise(TOP_LEVEL_PARTS)
+
 
 def listed_intervals(changes: DataFrame) -> DataFrame:
     """When each entry was on the list: ``entry``, ``since``, ``until`` (exclusive; null while it still is).
@@ -48,14 +56,11 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     fetch time, or whose address has no host, is not blocked. Repeated captures are judged alike.
     """
     targets = captures.select(F.col("url").alias("_url"), F.col("fetched_at").alias("_at")).dropna().distinct()
-    asked = targets.select("_url", "_at", F.explode(possible_entries(F.col("_url"))).alias("entry"),
-                           F.trunc("_at", "month").alias("month"))
-    last = targets.agg(F.max("_at").alias("_last"))
-    intervals = listed_intervals(changes).join(F.broadcast(last)).where("since <= _last")
-    months = F.sequence(F.trunc("since", "month"), F.trunc(F.least("until", "_last"), "month"), F.expr("interval 1 month"))
-    active = intervals.select("entry", "since", "until", F.explode(months).alias("month"))
+    asked = targets.select("_url", "_at", F.explode(possible_entries(F.col("_url"))).alias("entry"))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("_url", "_at"), _parts("entry")).cast("int"))
+    active = listed_intervals(changes).withColumn("part", F.explode(F.sequence(F.lit(0), _parts("entry") - 1)))
     hits = (
-        asked.join(active, ["entry", "month"]).where("_at >= since and (until is null or _at < until)")
+        asked.join(active, ["entry", "part"]).where("_at >= since and (until is null or _at < until)")
         .groupBy("_url", "_at").agg(F.min(F.struct((-F.length("entry")).alias("rank"), "entry", "since")).alias("_hit"))
     )
     kept = captures.drop("blocked", "blocked_by", "blocked_since")
