@@ -3,12 +3,14 @@
 import shutil
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, frames_equal
 from wattlane import schemas
-from wattlane.operators import metrics, models
+from wattlane.operators import boosting, metrics, models
 from wattlane.operators.registry import run_history as history_of
 from wattlane.plans import models_sql, registry, scoring, scoring_sql, training
 
@@ -176,3 +178,24 @@ def test_a_changed_feed_gives_a_new_matrix(spark, sf_small, tmp_path):
     feed[feed.country_code == "FR"].to_parquet(tmp_path / "in" / "price_feed.parquet", coerce_timestamps="us")
     zones = [r[0] for r in training.stored_matrix(spark, str(tmp_path / "in")).select("country_code").distinct().collect()]
     assert first > 1 and zones == ["FR"]
+
+
+def test_a_tree_costs_one_job_per_level_and_splits_like_one_task(spark):
+    """Made-up rows: the label depends on an hour and on the zone, a tenth of the rows lack the hour."""
+    frame = pd.DataFrame({"zone": [f"Z{k % 7}" for k in range(6000)], "hour": [float(k % 24) if k % 10 else None for k in range(6000)]})
+    frame["label"] = frame.hour.fillna(0).gt(11) * 50.0 + frame.zone.isin(["Z1", "Z4"]) * 20.0
+    rows = spark.createDataFrame(frame).repartition(5).withColumn("out", F.col("hour") == 3)
+    bins = boosting.learn_bins(rows, ["hour"], "zone", "label")
+    held = boosting.blocks(rows, bins, "zone", "label", "out")
+    spark.sparkContext.setJobGroup("boost", "one round")
+    rounds = boosting.boost(held, bins.widths, 3, 1.0)
+    tree, gains, error = next(rounds)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boost"))
+    rounds.close()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 4  # the root and its two levels, and the root of the next tree
+    whole = frame[frame.hour != 3]
+    at = tree.values(bins.of(whole, "zone"))
+    leaves = whole.label.groupby(at.round(9)).mean()
+    assert np.allclose(leaves.index, leaves.values) and gains.min() > 0
+    assert error == pytest.approx(np.sqrt(((frame[frame.hour == 3].label - tree.values(bins.of(frame[frame.hour == 3], "zone"))) ** 2).mean()))
