@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duck, frames_equal
+from wattlane.operators import clean, market
 from wattlane.operators import features as feature_ops
 from wattlane.plans import features, features_sql, ingest, ingest_sql
 
@@ -73,3 +75,16 @@ def test_gaps_with_small_blocks(spark, sf_mid):
     hourly = features.hourly_market(spark, sf_mid)
     got = feature_ops.hourly_gaps(hourly, block_rows=50, bucket_seconds=86400)
     assert frames_equal(got, duck(sf_mid), features_sql.HOURLY_GAPS_SQL, ["country_code", "gap_start"]) == []
+
+
+def test_tasks_stay_small_however_well_rows_compress(spark, tmp_path):
+    """Made-up readings, equal but for their time: adaptive execution alone would put them all into one task."""
+    spark.range(40_000).select(
+        F.lit(1).alias("delivery_id"), F.col("id").alias("row_no"), F.lit(1).alias("run_id"), F.lit("FR").alias("country_code"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("period_start"), F.lit(5.0).alias("price_eur_mwh")).write.parquet(
+        str(tmp_path / "feed"))
+    prices = clean.clean_prices(spark.read.parquet(str(tmp_path / "feed")))
+    hourly = market.hourly_mean(prices, ["price_eur_mwh"]).withColumn("load_mw", F.col("price_eur_mwh"))
+    for rows in (prices, hourly, feature_ops.history(hourly)):
+        held = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert held < 40_000 / 3
