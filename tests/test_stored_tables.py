@@ -89,3 +89,11 @@ def test_promotions_in_one_folder_count_up(spark, sf_small, tmp_path):
     two = registry.promote_champion(spark, sf_small, folder).first()
     assert (two.version, two.run_id) == (one.version + 1, one.run_id)
     assert spark.read.parquet(f"{folder}/model_versions").count() == landed + 2
+
+
+def test_the_stored_matrix_is_dealt_out_once(spark, sf_small, tmp_path, monkeypatch):
+    kind, calls = type(spark.range(0)), []
+    deal = kind.repartitionByRange
+    monkeypatch.setattr(kind, "repartitionByRange", lambda self, *args: calls.append(args) or deal(self, *args))
+    matrix = store.feature_matrix(spark, sf_small, str(tmp_path / "matrix"))
+    assert len(calls) == 1 and matrix.count() == spark.read.parquet(str(tmp_path / "matrix/splits")).count() > 0
