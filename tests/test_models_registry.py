@@ -1,5 +1,6 @@
 """Registry, metrics, validation and model jobs: reference SQL where results are fixed, laws elsewhere."""
 
+import gc
 import shutil
 from dataclasses import replace
 
@@ -180,6 +181,14 @@ def test_a_changed_feed_gives_a_new_matrix(spark, sf_small, tmp_path):
     assert first > 1 and zones == ["FR"]
 
 
+def test_counting_tasks_keep_loaded_libraries_out_of_garbage_collection():
+    gc.unfreeze()
+    next(boosting._count([], [2], *boosting.NO_LEVELS))
+    kept = gc.get_freeze_count()
+    gc.unfreeze()
+    assert kept > 0
+
+
 def test_a_tree_costs_one_job_per_level_and_splits_like_one_task(spark):
     """Made-up rows: the label depends on an hour and on the zone, a tenth of the rows lack the hour."""
     frame = pd.DataFrame({"zone": [f"Z{k % 7}" for k in range(6000)], "hour": [float(k % 24) if k % 10 else None for k in range(6000)]})
