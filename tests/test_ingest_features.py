@@ -88,3 +88,9 @@ def test_tasks_stay_small_however_well_rows_compress(spark, tmp_path):
     for rows in (prices, hourly, feature_ops.history(hourly)):
         held = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
         assert held < 40_000 / 3
+
+
+def test_feeds_of_any_size_are_cleaned_in_equally_many_small_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 500)
+    tasks = [rows.rdd.getNumPartitions() for rows in features.raw_tables(spark, sf_small)]
+    assert len(set(tasks)) == 1 and tasks[0] > 8
