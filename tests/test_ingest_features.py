@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, frames_equal
-from wattlane.operators import clean, market
+from wattlane.operators import clean, market, series
 from wattlane.operators import features as feature_ops
 from wattlane.plans import features, features_sql, ingest, ingest_sql
 
@@ -94,3 +94,11 @@ def test_feeds_of_any_size_are_cleaned_in_equally_many_small_tasks(spark, sf_sma
     monkeypatch.setattr(clean, "ROWS_PER_TASK", 500)
     tasks = [rows.rdd.getNumPartitions() for rows in features.raw_tables(spark, sf_small)]
     assert len(set(tasks)) == 1 and tasks[0] > 8
+
+
+def test_numbering_moves_whole_rows_once(spark):
+    rows = spark.range(100).select(F.lit("FR").alias("zone"), F.col("id").alias("at"))
+    numbered = series.position(rows, ["zone"], "at", F.floor(F.col("at") / 10))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert [r._pos for r in numbered.orderBy("at").collect()] == list(range(100))
