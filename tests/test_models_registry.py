@@ -208,3 +208,32 @@ def test_a_tree_costs_one_job_per_level_and_splits_like_one_task(spark):
     leaves = whole.label.groupby(at.round(9)).mean()
     assert np.allclose(leaves.index, leaves.values) and gains.min() > 0
     assert error == pytest.approx(np.sqrt(((frame[frame.hour == 3].label - tree.values(bins.of(frame[frame.hour == 3], "zone"))) ** 2).mean()))
+
+
+def test_a_stretch_of_trees_costs_two_jobs_and_is_fitted_to_all_rows(spark, monkeypatch):
+    """Made-up rows in six shares: leaf values, gains and errors are those of fitting one tree after the other to all of them."""
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 1000)
+    frame = pd.DataFrame({"zone": [f"Z{k % 7}" for k in range(5500)], "hour": [float(k * k % 24) for k in range(5500)]})
+    frame["label"] = frame.hour**2 + frame.zone.isin(["Z1", "Z4"]) * 20.0 + np.arange(5500) % 5
+    frame["out"] = np.arange(5500) % 11 == 3
+    rows = spark.createDataFrame(frame)
+    bins = boosting.learn_bins(rows.where("NOT out"), ["hour"], "zone", "label")
+    held = boosting.blocks(rows, bins, "zone", "label", "out").persist()
+    assert held.map(lambda b: b[0]).collect().count(False) == 6
+    spark.sparkContext.setJobGroup("stretch", "one stretch")
+    rounds = boosting.boost(held, bins.widths, 3, 0.5)
+    grown = [next(rounds) for _ in range(boosting.STRETCH)]
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("stretch"))
+    grown.append(next(rounds))
+    rounds.close()
+    held.unpersist()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs == 2
+    rest, cells, train = frame.label.to_numpy(), bins.of(frame, "zone"), ~frame.out.to_numpy()
+    for tree, gains, error in grown:
+        leaf = boosting.descend(tree.feature, tree.cut, cells)
+        means = pd.Series(rest[train]).groupby(leaf[train]).transform("mean")
+        assert np.allclose(tree.values(cells)[train], 0.5 * means)
+        assert gains.sum() == pytest.approx(((rest[train] - rest[train].mean())**2).sum() - ((rest[train] - means)**2).sum())
+        rest = rest - tree.values(cells)
+        assert error == pytest.approx(np.sqrt((rest[~train]**2).mean()))
