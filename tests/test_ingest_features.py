@@ -102,3 +102,11 @@ def test_numbering_moves_whole_rows_once(spark):
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") == 1
     assert [r._pos for r in numbered.orderBy("at").collect()] == list(range(100))
+
+
+def test_windows_over_more_rows_get_more_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 500)
+    tasks = features.feed_tasks(spark, sf_small)
+    plan = features.history(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "RepartitionByExpression" in line]
+    assert tasks > 8 and dealt and all(line.endswith(f", {tasks}") for line in dealt)
